@@ -152,3 +152,127 @@ def load_access_log_table(spark: SparkSession, tables_dir: str, out_dir: str | N
     out = out_dir or work_path(spark, "access_log_table")
     paths = write_request_table(_lines(spark, tables_dir), out)
     return spark.read.parquet(paths["requests"]).select(*weblog.TIMED_COLUMNS)
+
+
+# ---------------------------------------------------------------------------
+# DuckDB reference SQL over the input tables registered as views under their names.
+# The tests run these and compare them with the jobs above.
+# ---------------------------------------------------------------------------
+
+_NB = r"[^ \t\n\v\f\r]"
+_LOG_RE = (rf'(?s)^({_NB}+) {_NB}+ {_NB}+ \[(.+?)\] "({_NB}+) ({_NB}+) {_NB}+" '
+           rf'([0-9]{{3}}) ({_NB}+) "(.*?)" "(.*?)"')
+_TIME_RE = r"[0-9]{2}/[A-Z][a-z]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{2}:?[0-9]{2}"
+
+ACCESS_LINES_SQL_CTE = f"""
+WITH raw_lines AS (
+  SELECT DISTINCT line_id, file_id, line_no, raw FROM access_lines
+), lines AS (
+  SELECT line_id, file_id, line_no,
+    coalesce(try(decode(raw)), array_to_string(list_transform(range(0, octet_length(raw)),
+      lambda i: chr(CAST('0x' || substr(hex(raw), 2 * i + 1, 2) AS INTEGER))), '')) AS line,
+    CASE WHEN try(decode(raw)) IS NULL THEN 'latin-1' ELSE 'utf-8' END AS encoding
+  FROM raw_lines
+), parsed AS (
+  SELECT line_id, file_id, line_no, line, encoding,
+    regexp_matches(line, '{_LOG_RE}') AS matched,
+    regexp_extract(line, '{_LOG_RE}', 1) AS ip,
+    regexp_extract(line, '{_LOG_RE}', 2) AS time_text,
+    regexp_extract(line, '{_LOG_RE}', 3) AS method,
+    regexp_extract(line, '{_LOG_RE}', 4) AS url,
+    regexp_extract(line, '{_LOG_RE}', 5) AS status_text,
+    regexp_extract(line, '{_LOG_RE}', 6) AS size_text,
+    regexp_extract(line, '{_LOG_RE}', 8) AS user_agent
+  FROM lines
+), matched AS (
+  SELECT line_id, file_id, line_no, ip, time_text, method, url,
+    CAST(status_text AS INTEGER) AS status,
+    CASE WHEN regexp_full_match(size_text, '[0-9]+') THEN TRY_CAST(size_text AS BIGINT)
+         ELSE 0 END AS size,
+    user_agent,
+    CASE WHEN regexp_full_match(time_text, '{_TIME_RE}')
+         THEN CAST(try_strptime(time_text, '%d/%b/%Y:%H:%M:%S %z') AT TIME ZONE 'UTC' AS TIMESTAMP)
+    END AS ts
+  FROM parsed WHERE matched
+), reqs AS (
+  SELECT line_id, file_id, line_no, ip, ts, method, url, status, size, user_agent
+  FROM matched WHERE ts IS NOT NULL
+), outcomes AS (
+  SELECT p.line_id, p.file_id, p.line_no, p.line, p.encoding, p.matched,
+    (r.line_id IS NOT NULL) AS timed
+  FROM parsed p LEFT JOIN reqs r USING (line_id)
+)
+"""
+
+DECODE_LOG_LINES_SQL = ACCESS_LINES_SQL_CTE + "SELECT line_id, file_id, line_no, line, encoding FROM lines"
+
+PARSE_ACCESS_LOG_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT line_id, file_id, line_no, ip, time_text, method, url, status, size, user_agent FROM matched"""
+
+PARSE_LOG_TIME_SQL = ACCESS_LINES_SQL_CTE + "SELECT * FROM reqs"
+
+WEB_FEATURES_SQL_CTE = ACCESS_LINES_SQL_CTE + """
+, wf AS (
+  SELECT line_id, ip, status, count(*) OVER (PARTITION BY ip) AS ip_count,
+    CASE WHEN status >= 400 THEN 1 ELSE 0 END AS error_flag
+  FROM reqs)
+"""
+
+WEB_FEATURES_SQL = WEB_FEATURES_SQL_CTE + "SELECT * FROM wf"
+
+REQUESTS_PER_IP_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT ip, count(*) AS requests, CAST(sum(CASE WHEN status >= 400 THEN 1 ELSE 0 END) AS BIGINT) AS failing
+FROM reqs GROUP BY ip"""
+
+TOP_FAILING_IPS_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT ip, count(*) AS failing FROM reqs WHERE status >= 400
+GROUP BY ip ORDER BY failing DESC, ip ASC"""
+
+STATUS_BREAKDOWN_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT status, count(*) AS requests, count(*) / sum(count(*)) OVER () AS share
+FROM reqs GROUP BY status"""
+
+FAILING_REQUEST_TIMELINE_SQL = ACCESS_LINES_SQL_CTE + """
+, f AS (SELECT date_trunc('minute', ts) AS minute FROM reqs WHERE status >= 400)
+, spine AS (
+  SELECT unnest(generate_series(min(minute), max(minute), INTERVAL 1 MINUTE)) AS minute
+  FROM f HAVING count(*) > 0)
+SELECT s.minute, count(f.minute) AS failing
+FROM spine s LEFT JOIN f ON f.minute = s.minute GROUP BY s.minute"""
+
+PRIMARY_FAILING_IP_SQL = ACCESS_LINES_SQL_CTE + """
+, c AS (SELECT ip, count(*) AS n FROM reqs WHERE status >= 400 GROUP BY ip)
+SELECT coalesce(max(ip) FILTER (WHERE rk = 1), 'N/A') AS ip,
+       coalesce(max(n) FILTER (WHERE rk = 1), 0) AS failing
+FROM (SELECT ip, n, row_number() OVER (ORDER BY n DESC, ip ASC) AS rk FROM c)"""
+
+FAILING_THREAT_SUMMARY_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT 'access_lines' AS source, count(*) AS threats,
+  CASE WHEN count(*) = 0 THEN 'healthy' ELSE 'critical' END AS verdict,
+  CASE WHEN count(*) = 0 THEN NULL ELSE 'Brute Force / Scanning' END AS threat_type
+FROM reqs WHERE status >= 400"""
+
+LOG_PARSE_QUALITY_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT o.file_id, f.file_name, count(*) AS lines,
+  count(*) FILTER (WHERE matched) AS matched, count(*) FILTER (WHERE timed) AS timed,
+  count(*) FILTER (WHERE encoding = 'latin-1') AS latin1
+FROM outcomes o LEFT JOIN capture_files f USING (file_id)
+GROUP BY o.file_id, f.file_name"""
+
+LOG_REJECT_QUARANTINE_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT line_id, file_id, line_no, line,
+  CASE WHEN NOT matched THEN 'no_match' ELSE 'bad_time' END AS reason
+FROM outcomes WHERE NOT timed"""
+
+WEB_FEATURE_PAIRS_SQL = WEB_FEATURES_SQL_CTE + """
+SELECT ip_count, error_flag, count(*) AS requests FROM wf GROUP BY ip_count, error_flag"""
+
+STANDARDIZE_WEB_FEATURES_SQL = WEB_FEATURES_SQL_CTE + """
+, st AS (SELECT avg(ip_count) AS mi, stddev_pop(ip_count) AS si,
+                avg(error_flag) AS me, stddev_pop(error_flag) AS se FROM wf)
+SELECT line_id,
+  CASE WHEN si = 0 THEN 0.0 ELSE (ip_count - mi) / si END AS ip_count_z,
+  CASE WHEN se = 0 THEN 0.0 ELSE (error_flag - me) / se END AS error_flag_z
+FROM wf, st"""
+
+LOAD_ACCESS_LOG_TABLE_SQL = PARSE_LOG_TIME_SQL
