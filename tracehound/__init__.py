@@ -14,3 +14,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions of this package that run on executors (pandas UDFs, grouped maps) are
+# shipped by value, so Python workers need not have the package installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
