@@ -112,7 +112,8 @@ def load_flow_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
 # DuckDB reference SQL over the input tables registered as views under their names.
 # ---------------------------------------------------------------------------
 
-def _num_sql(col: str) -> str:
+def number_sql(col: str) -> str:
+    """DuckDB expression reading trimmed text as a number, as parse_double does."""
     t = f"regexp_replace({col}, '^[ \\t\\n\\v\\f\\r]+|[ \\t\\n\\v\\f\\r]+$', '', 'g')"
     return (f"CASE WHEN regexp_full_match({t}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?')"
             f" OR regexp_full_match({t}, '(?i)(nan|[+-]?infinity)') THEN TRY_CAST({t} AS DOUBLE) END")
@@ -125,11 +126,11 @@ def _zero_sql(x: str) -> str:
 FLOW_FEATURES_SQL_CTE = f"""
 WITH ff AS (
   SELECT row_id, file_id, line_no, source_ip, destination_ip, destination_port, protocol,
-    {_num_sql('total_fwd_packets')} AS fwd_packets,
-    {_num_sql('total_backward_packets')} AS bwd_packets,
-    {_num_sql('flow_iat_mean')} AS flow_iat_mean,
-    {_num_sql('fwd_packet_length_mean')} AS fwd_pkt_len_mean,
-    {_num_sql('bwd_packet_length_mean')} AS bwd_pkt_len_mean,
+    {number_sql('total_fwd_packets')} AS fwd_packets,
+    {number_sql('total_backward_packets')} AS bwd_packets,
+    {number_sql('flow_iat_mean')} AS flow_iat_mean,
+    {number_sql('fwd_packet_length_mean')} AS fwd_pkt_len_mean,
+    {number_sql('bwd_packet_length_mean')} AS bwd_pkt_len_mean,
     label AS label_name
   FROM flow_rows
 ), complete_ff AS (
