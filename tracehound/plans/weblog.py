@@ -276,3 +276,29 @@ SELECT line_id,
 FROM wf, st"""
 
 LOAD_ACCESS_LOG_TABLE_SQL = PARSE_LOG_TIME_SQL
+
+
+def failing_ip_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses sending more than 1 % of failing requests, found in bounded memory."""
+    from tracehound.operators.sketches import heavy_hitters
+    failing = _failing(spark, tables_dir, ["line_id", "ip", "status"])
+    return heavy_hitters(failing, "ip", support=0.01).select(
+        "ip", F.col("est").cast("bigint").alias("failing_est"))
+
+
+def distinct_clients_approx(spark: SparkSession, tables_dir: str, k: int = 16384) -> DataFrame:
+    """Estimated distinct client addresses, overall and among failing requests."""
+    from tracehound.operators.sketches import kmv_estimate, kmv_partials
+    reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"])
+    h = F.xxhash64(F.col("ip"))
+    partials = kmv_partials(reqs, {"all": h, "failing": F.when(F.col("status") >= 400, h)}, k)
+    partials = partials.persist()
+    est = {name: kmv_estimate(partials, name, k) for name in ("all", "failing")}
+    partials.unpersist()
+    return spark.createDataFrame([(est["all"], est["failing"])],
+                                 "clients_est bigint, failing_clients_est bigint")
+
+DISTINCT_CLIENTS_APPROX_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT count(DISTINCT ip) AS clients_est,
+  count(DISTINCT ip) FILTER (WHERE status >= 400) AS failing_clients_est
+FROM reqs"""
