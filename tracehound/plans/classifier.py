@@ -11,11 +11,9 @@ from pyspark.sql import functions as F
 from tracehound.operators import classifier, flows
 from tracehound.plans.flows import FLOW_FEATURES_SQL_CTE, number_sql
 from tracehound.session import work_path
+from tracehound.streaming.alerts import STREAM_HEADER
 from tracehound.sources.tables import read_table
 
-# The only header the stream scorer accepts: seven names, each after one space.
-STREAM_HEADER = (" Flow Duration, Flow IAT Mean, Total Fwd Packets, Total Backward Packets,"
-                 " Fwd Packet Length Mean, Bwd Packet Length Mean, Label")
 
 
 def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
