@@ -157,3 +157,92 @@ def failing_evidence_export(spark: SparkSession, tables_dir: str, out_dir: str |
     failing = weblog.web_features(reqs).where(F.col("status") >= 400).select(
         *weblog.TIMED_COLUMNS, "error_flag", "ip_count")
     return export_evidence(failing, SOURCES["web"], out)
+
+
+def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
+    """Anomalous requests per web file, each file scanned on its own (its own ip_count,
+    standardization and forest). Scores depend on (ip_count, error_flag) only, so each
+    file's distinct pairs are scored and weighted by their request counts."""
+    from tracehound.operators.isolation import anomaly_label
+    reqs = weblog.requests(lines, ["line_id", "file_id", "ip", "status"]).checkpoint()
+    per_ip = reqs.groupBy("file_id", "ip").agg(
+        F.count(F.lit(1)).alias("c"),
+        F.sum(weblog.error_flag(F.col("status"))).cast("bigint").alias("f"))
+    c = F.col("c").cast("decimal(38,0)")
+    stats = per_ip.groupBy("file_id").agg(
+        F.sum(c).cast("double").alias("n"), F.sum(c * c).cast("double").alias("s1"),
+        F.sum(c * c * c).cast("double").alias("s2"), F.sum("f").cast("double").alias("nf"))
+    stats = stats.select(
+        "file_id", (F.col("s1") / F.col("n")).alias("mc"),
+        F.sqrt(F.greatest(F.col("s2") / F.col("n") - (F.col("s1") / F.col("n")) ** 2, F.lit(0.0))).alias("sc"),
+        (F.col("nf") / F.col("n")).alias("mf"),
+        F.sqrt(F.col("nf") / F.col("n") * (1 - F.col("nf") / F.col("n"))).alias("sf"))
+
+    def z(value, m, s):
+        return F.round(F.when(F.col(s) > 0, (value.cast("double") - F.col(m)) / F.col(s)).otherwise(0.0), 9)
+
+    pool = forest.sample(reqs, "file_id", "line_id")
+    pool = (pool.join(per_ip.select("file_id", "ip", "c"), ["file_id", "ip"]).join(stats, "file_id")
+                .select("file_id", "line_id", "_rank", "_pool",
+                        z(F.col("c"), "mc", "sc").alias("zc"),
+                        z(weblog.error_flag(F.col("status")), "mf", "sf").alias("zf")))
+    nodes = forest.fit_pool(pool, "file_id", ["zc", "zf"], "line_id").checkpoint()
+    pairs = per_ip.select("file_id", "c", F.explode(F.array(
+        F.struct(F.lit(0).alias("flag"), (F.col("c") - F.col("f")).alias("requests")),
+        F.struct(F.lit(1).alias("flag"), F.col("f").alias("requests")))).alias("p")).select(
+        "file_id", "c", "p.flag", "p.requests").where(F.col("requests") > 0)
+    pairs = pairs.groupBy("file_id", "c", "flag").agg(F.sum("requests").alias("requests"))
+    pairs = pairs.join(stats, "file_id").select(
+        "file_id", "requests", z(F.col("c"), "mc", "sc").alias("zc"), z(F.col("flag"), "mf", "sf").alias("zf"))
+    scored = forest.score(nodes, pairs, "file_id", ["zc", "zf"])
+    return scored.where(anomaly_label(F.col("isolation_score")) == -1).groupBy("file_id").agg(
+        F.sum("requests").cast("bigint").alias("threats"))
+
+
+def _file_flow_threats(rows: DataFrame, forest) -> DataFrame:
+    """Anomalous flows per flow file, each file scanned on its own."""
+    from tracehound.operators import flows as flow_ops
+    from tracehound.operators.isolation import anomaly_label
+    feats = flow_ops.FOREST_FEATURES
+    filled = flow_ops.zero_filled(rows, keep=["row_id", "file_id"])
+    aggs = []
+    for f in feats:
+        aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
+    stats = filled.groupBy("file_id").agg(*aggs)
+    zs = [F.round(F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}"))
+                  .otherwise(0.0), 9).alias(f"z_{f}") for f in feats]
+    with_z = filled.join(stats, "file_id").select("row_id", "file_id", *zs).checkpoint()
+    z_names = [f"z_{f}" for f in feats]
+    nodes = forest.fit_pool(forest.sample(with_z, "file_id", "row_id"), "file_id", z_names, "row_id").checkpoint()
+    tuples = with_z.groupBy("file_id", *z_names).agg(F.count(F.lit(1)).alias("flows"))
+    scored = forest.score(nodes, tuples, "file_id", z_names)
+    return scored.where(anomaly_label(F.col("isolation_score")) == -1).groupBy("file_id").agg(
+        F.sum("flows").cast("bigint").alias("threats"))
+
+
+def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every uploaded file scanned on its own, as one dashboard upload: mode,
+    acceptance, threat count and verdict (NULL for rejected files)."""
+    from tracehound.operators.grouped_isolation import GroupedIsolationForest
+    from tracehound.plans.uploads import parseable_files
+    from tracehound.sources import uploads as upload_routing
+    checkpoint_dir(spark)
+    files = read_table(spark, tables_dir, "capture_files")
+    lines = read_table(spark, tables_dir, "access_lines")
+    rows = read_table(spark, tables_dir, "flow_rows")
+    routed = upload_routing.route(files, parseable_files(lines))
+    accepted_web = routed.where(F.col("accepted") & (F.col("mode") == "web")).select("file_id")
+    accepted_net = routed.where(F.col("accepted") & (F.col("mode") == "network")).select("file_id")
+    forest = GroupedIsolationForest(100, 256, 42)
+    web = _file_web_threats(lines.join(accepted_web, "file_id", "left_semi"), forest)
+    net = _file_flow_threats(rows.join(accepted_net, "file_id", "left_semi"), forest)
+    threats = web.unionByName(net)
+    joined = routed.join(threats, "file_id", "left")
+    count = F.when(F.col("accepted"), F.coalesce(F.col("threats"), F.lit(0)).cast("bigint"))
+    healthy = count == 0
+    return joined.select(
+        "file_id", "file_name", "mode", "accepted", count.alias("threats"),
+        F.when(F.col("accepted"), F.when(healthy, F.lit("healthy")).otherwise(F.lit("critical"))).alias("verdict"),
+        F.when(F.col("accepted") & ~healthy,
+               F.when(F.col("mode") == "web", F.lit(reports.THREAT_TYPES["web"]))
+                .otherwise(F.lit(reports.THREAT_TYPES["network"]))).alias("threat_type"))
