@@ -35,26 +35,42 @@ TIMED_COLUMNS = ["line_id", "file_id", "line_no", "ip", "ts", "method", "url",
                  "status", "size", "user_agent"]
 
 
+def computed_once(df: DataFrame, **exprs: Column) -> DataFrame:
+    """Add columns that later filters and projections may use many times, evaluated once.
+
+    The optimizer substitutes a projected expression into every filter that reads it, so
+    an expensive expression (decoding, the format regex) would run again for each use.
+    Columns produced by a generator cannot be substituted, so the expressions are emitted
+    through ``inline`` of a one-element array.
+    """
+    packed = F.struct(*[e.alias(name) for name, e in exprs.items()])
+    return df.select("*", F.inline(F.array(packed)))
+
+
 def decode_lines(lines: DataFrame) -> DataFrame:
     """Add ``line`` (decoded text) and ``encoding`` to rows carrying ``raw`` bytes."""
-    return lines.withColumn("line", decode_line(F.col("raw"))).withColumn(
-        "encoding", line_encoding(F.col("raw")))
+    return computed_once(lines, line=decode_line(F.col("raw")), encoding=line_encoding(F.col("raw")))
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``line_id``; copies of a line are identical, so any copy is kept."""
-    return df.dropDuplicates(["line_id"])
+    """One row per ``line_id``.
+
+    Copies of a line are identical rows, so de-duplicating on every projected column is
+    the same as on ``line_id``; it keeps a hash aggregate with map-side combining, where
+    picking one copy per key would need a sort-based aggregate.
+    """
+    return df.distinct()
 
 
 def _split_fields(line: Column) -> Column:
-    """Run the format regex once and return its fields as an array (empty if no match).
+    """Run the format regex once; a matching line gives its 7 fields, any other line an
+    array of another size.
 
-    Lines never hold a line feed, so LF separates the captured groups; a value that does
-    contain one takes the slower one-regex-per-field path.
+    Lines never hold a line feed, so LF separates the captured groups of a single
+    replace; a value that does contain one takes the slower one-regex-per-field path.
     """
     replacement = "\n".join(f"${g}" for g in _GROUPS)
     fast = F.split(F.regexp_replace(line, COMBINED_LOG_PATTERN + ".*$", replacement), "\n")
-    fast = F.when(F.size(fast) == len(_GROUPS), fast).otherwise(F.array().cast("array<string>"))
     slow = F.when(line.rlike(COMBINED_LOG_PATTERN),
                   F.array(*[F.regexp_extract(line, COMBINED_LOG_PATTERN, g) for g in _GROUPS]))
     slow = F.coalesce(slow, F.array().cast("array<string>"))
@@ -63,12 +79,12 @@ def _split_fields(line: Column) -> Column:
 
 def parse_fields(decoded: DataFrame) -> DataFrame:
     """Add ``matched`` and the request fields (NULL when unmatched) to decoded lines."""
-    parts = _split_fields(F.col("line"))
-    df = decoded.withColumn("_parts", parts)
-    fields = {name: F.col("_parts").getItem(i) for i, name in enumerate(_FIELDS)}
+    df = computed_once(decoded, _parts=_split_fields(F.col("line")))
+    matched = F.size("_parts") == len(_GROUPS)
+    fields = {name: F.when(matched, F.col("_parts").getItem(i)) for i, name in enumerate(_FIELDS)}
     size_text = fields.pop("size_text")
     status_text = fields.pop("status_text")
-    return (df.withColumn("matched", F.size("_parts") > 0)
+    return (df.withColumn("matched", matched)
               .withColumns(fields)
               .withColumn("status", status_text.cast("int"))
               .withColumn("size", F.when(size_text.rlike("^[0-9]+$"), size_text.try_cast("bigint"))
@@ -93,7 +109,7 @@ def parsed_lines(access_lines: DataFrame) -> DataFrame:
     Narrow: no shuffle, duplicates still present.
     """
     df = parse_fields(decode_lines(access_lines))
-    return df.withColumn("ts", log_time(F.col("time_text")))
+    return computed_once(df, ts=log_time(F.col("time_text")))
 
 
 def requests(access_lines: DataFrame, columns: list[str] | None = None) -> DataFrame:

@@ -38,7 +38,7 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     rows = read_table(spark, tables_dir, "flow_rows")
     routed = uploads.route(files, parseable_files(lines))
 
-    outcomes = line_outcomes(lines).select("line_id", "file_id", "timed")
+    outcomes = line_outcomes(lines, with_text=False)
     web_counts = outcomes.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("web_read"), F.count(F.when(F.col("timed"), 1)).alias("web_kept"))
     flow_counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("flow_read"))

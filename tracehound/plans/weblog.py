@@ -78,10 +78,12 @@ def failing_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.threat_summary(failing, "web", "access_lines")
 
 
-def line_outcomes(access_lines: DataFrame) -> DataFrame:
-    """One row per distinct line with its file and what the parse made of it."""
+def line_outcomes(access_lines: DataFrame, with_text: bool = True) -> DataFrame:
+    """One row per distinct line with its file and what the parse made of it
+    (matched, timed, latin1), and the decoded text when ``with_text``."""
+    text = ["line"] if with_text else []
     parsed = weblog.parsed_lines(access_lines).select(
-        "line_id", "file_id", "line_no", "line",
+        "line_id", "file_id", "line_no", *text,
         F.col("matched"),
         (F.col("matched") & F.col("ts").isNotNull()).alias("timed"),
         (F.col("encoding") == "latin-1").alias("latin1"))
@@ -90,8 +92,7 @@ def line_outcomes(access_lines: DataFrame) -> DataFrame:
 
 def log_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per uploaded log file: lines read, matched, timed and decoded as Latin-1."""
-    outcomes = line_outcomes(_lines(spark, tables_dir)).select(
-        "line_id", "file_id", "matched", "timed", "latin1")
+    outcomes = line_outcomes(_lines(spark, tables_dir), with_text=False)
     per_file = outcomes.groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(F.col("matched"), 1)).alias("matched"),
