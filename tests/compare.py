@@ -25,7 +25,10 @@ def _norm(v, digits: int):
             return "nan"
         if math.isinf(v):
             return v
-        return round(v, digits) + 0.0
+        if abs(v) < 10.0 ** -digits:
+            return 0.0
+        # Relative comparison: aggregation order moves the last bits of large values.
+        return float(f"{v:.{min(digits, 12)}g}") + 0.0
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

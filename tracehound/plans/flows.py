@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from tracehound.functions.numbers import parse_int
 from tracehound.operators import flows, reports, scaling
 from tracehound.session import work_path
-from tracehound.sources.tables import read_table
+from tracehound.sources.tables import read_spread, read_table
 
 
 def _rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "flow_rows")
+    return read_spread(spark, tables_dir, "flow_rows")
 
 
 def flow_features(spark: SparkSession, tables_dir: str) -> DataFrame:

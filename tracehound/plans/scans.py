@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracehound.operators import detect, reports, weblog
 from tracehound.operators.isolation import IsolationForest
 from tracehound.session import checkpoint_dir, work_path
-from tracehound.sources.tables import read_table
+from tracehound.sources.tables import read_spread, read_table
 
 SCAN_WEB_COLUMNS = ["line_id", "ip", "ts", "method", "url", "status", "size", "user_agent",
                     "ip_count", "error_flag", "anomaly_score"]
@@ -22,7 +22,7 @@ def _requests(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataF
     """Distinct timed requests, written once to the shared checkpoint folder: the scan
     reads them three times (address counts, forest pool, scoring join)."""
     checkpoint_dir(spark)
-    reqs = weblog.requests(read_table(spark, tables_dir, "access_lines"), columns)
+    reqs = weblog.requests(read_spread(spark, tables_dir, "access_lines"), columns)
     return reqs.checkpoint()
 
 
@@ -32,7 +32,7 @@ def web_detection(spark: SparkSession, tables_dir: str, columns: list[str] | Non
 
 
 def flow_detection(spark: SparkSession, tables_dir: str):
-    rows = read_table(spark, tables_dir, "flow_rows")
+    rows = read_spread(spark, tables_dir, "flow_rows")
     return detect.detect_network(rows, "row_id", keep=["file_id", "source_ip"],
                                  forest=IsolationForest(100, 256, 42))
 
@@ -153,7 +153,7 @@ def evidence_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def failing_evidence_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every failing request (with its web features) and a report."""
     out = out_dir or work_path(spark, "failing_evidence")
-    reqs = weblog.requests(read_table(spark, tables_dir, "access_lines"))
+    reqs = weblog.requests(read_spread(spark, tables_dir, "access_lines"))
     failing = weblog.web_features(reqs).where(F.col("status") >= 400).select(
         *weblog.TIMED_COLUMNS, "error_flag", "ip_count")
     return export_evidence(failing, SOURCES["web"], out)
@@ -228,8 +228,8 @@ def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tracehound.sources import uploads as upload_routing
     checkpoint_dir(spark)
     files = read_table(spark, tables_dir, "capture_files")
-    lines = read_table(spark, tables_dir, "access_lines")
-    rows = read_table(spark, tables_dir, "flow_rows")
+    lines = read_spread(spark, tables_dir, "access_lines")
+    rows = read_spread(spark, tables_dir, "flow_rows")
     routed = upload_routing.route(files, parseable_files(lines))
     accepted_web = routed.where(F.col("accepted") & (F.col("mode") == "web")).select("file_id")
     accepted_net = routed.where(F.col("accepted") & (F.col("mode") == "network")).select("file_id")

@@ -11,7 +11,7 @@ from tracehound.plans.flows import typed_flows
 from tracehound.plans.weblog import ACCESS_LINES_SQL_CTE, line_outcomes, reject_lines
 from tracehound.session import work_path
 from tracehound.sources import uploads
-from tracehound.sources.tables import read_table
+from tracehound.sources.tables import read_spread, read_table
 
 
 def parseable_files(access_lines: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def parseable_files(access_lines: DataFrame) -> DataFrame:
 def route_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mode and acceptance of every uploaded file."""
     files = read_table(spark, tables_dir, "capture_files")
-    lines = read_table(spark, tables_dir, "access_lines")
+    lines = read_spread(spark, tables_dir, "access_lines")
     return uploads.route(files, parseable_files(lines))
 
 
@@ -34,8 +34,8 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = N
     uploads. Returns rows read and kept per upload."""
     out = out_dir or work_path(spark, "ingest")
     files = read_table(spark, tables_dir, "capture_files")
-    lines = read_table(spark, tables_dir, "access_lines")
-    rows = read_table(spark, tables_dir, "flow_rows")
+    lines = read_spread(spark, tables_dir, "access_lines")
+    rows = read_spread(spark, tables_dir, "flow_rows")
     routed = uploads.route(files, parseable_files(lines))
 
     outcomes = line_outcomes(lines, with_text=False)

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from tracehound.operators import reports, scaling, weblog
 from tracehound.session import work_path
-from tracehound.sources.tables import read_table
+from tracehound.sources.tables import read_spread, read_table
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    return read_spread(spark, tables_dir, "access_lines")
 
 
 def _failing(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:

@@ -8,3 +8,24 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and projections push into the scan."""
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a small input over all cores before CPU-heavy per-row work.
+
+    A Parquet row group is read by one task, so a table stored as a few large row groups
+    would decode and parse in a few tasks. When the scan yields fewer partitions than the
+    session's default parallelism, rows are dealt round-robin to that many partitions.
+    Large inputs already have more splits than cores and pass through unchanged, without
+    a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_spread(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """:func:`read_table`, projected to ``columns``, then :func:`spread`."""
+    df = read_table(spark, tables_dir, name)
+    return spread(df.select(*columns) if columns else df)
