@@ -139,3 +139,17 @@ def test_grouped_pool_is_exact_for_large_groups(spark):
     pool = GroupedIsolationForest(num_trees=4, sample_size=50, seed=42).sample(df, "g", "key")
     sizes = {r.g: r["count"] for r in pool.groupBy("g").count().collect()}
     assert sizes == {0: 200, 1: 200}
+
+
+def test_filtered_pool_grows_the_same_forest(spark):
+    rng = np.random.default_rng(11)
+    pts = [(i, float(a), float(b)) for i, (a, b) in enumerate(rng.normal(size=(3000, 2)))]
+    df = spark.createDataFrame(pts, "key long, a double, b double").repartition(6)
+    forest = IsolationForest(num_trees=4, sample_size=64, seed=42)
+    plain = forest.fit(df, ["a", "b"], "key")
+    filtered = forest.fit(df, ["a", "b"], "key", rows=3000)
+    # A row count far too large makes the filter keep too few rows: the fit must repair it.
+    repaired = forest.fit(df, ["a", "b"], "key", rows=10_000_000)
+    for other in (filtered, repaired):
+        assert other.psi == plain.psi
+        assert other.nodes.equals(plain.nodes)

@@ -32,13 +32,14 @@ def test_distinct_clients_exact_below_sketch_size(spark, data_dir):
                      weblog.DISTINCT_CLIENTS_APPROX_SQL)
 
 
-def test_distinct_clients_estimate_within_three_percent(spark):
-    # Made-up addresses: 60,000 distinct values, far more than the sketch keeps.
+def test_distinct_estimates_within_three_percent(spark):
+    # Made-up addresses: 60,000 distinct values, well above the exact-recount limit.
     df = spark.range(200000).selectExpr("concat('10.', CAST(id % 60000 AS STRING)) AS ip")
-    from tracehound.operators.sketches import kmv_estimate, kmv_partials
     from pyspark.sql import functions as F
-    parts = kmv_partials(df, {"all": F.xxhash64("ip")}, 16384)
-    assert abs(kmv_estimate(parts, "all", 16384) - 60000) <= 0.03 * 60000
+    from tracehound.operators.sketches import distinct_estimates
+    est = distinct_estimates(df, {"all": F.col("ip"), "few": F.when(F.col("ip") < "10.1", F.col("ip"))})
+    assert abs(est["all"] - 60000) <= 0.03 * 60000
+    assert est["few"] == df.where("ip < '10.1'").distinct().count()
 
 
 def test_heavy_hitters_bounds(spark):

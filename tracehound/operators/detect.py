@@ -52,12 +52,12 @@ def web_scaler(per_ip: DataFrame) -> StandardizerModel:
                      F.sum(F.col("failing").cast("decimal(38,0)")).alias("f")).first()
     n = int(row["n"] or 0)
     if n == 0:
-        return StandardizerModel(tuple(WEB_FEATURES), (0.0, 0.0), (0.0, 0.0))
+        return StandardizerModel(tuple(WEB_FEATURES), (0.0, 0.0), (0.0, 0.0), 0)
     s1, s2, f = int(row["s1"]), int(row["s2"]), int(row["f"])
     mean_c, var_c = Fraction(s1, n), Fraction(n * s2 - s1 * s1, n * n)
     mean_f, var_f = Fraction(f, n), Fraction(f * (n - f), n * n)
     return StandardizerModel(tuple(WEB_FEATURES), (float(mean_c), float(mean_f)),
-                             (sqrt(var_c), sqrt(var_f)))
+                             (sqrt(var_c), sqrt(var_f)), n)
 
 
 def _z(scaler: StandardizerModel, feature: str, value) -> F.Column:
@@ -83,11 +83,14 @@ def detect_web(reqs: DataFrame, forest: IsolationForest | None = None) -> Detect
     zc = _z(scaler, "ip_count", F.col("ip_count"))
     zf = _z(scaler, "error_flag", F.col("error_flag"))
 
-    pool = forest.sample(reqs.select("line_id", "ip", "status"), "line_id")
-    pool = (per_ip.select("ip", "ip_count").join(F.broadcast(pool), on="ip")
-                  .withColumn("error_flag", error_flag(F.col("status")))
-                  .select("line_id", "_rank", zc.alias("ip_count"), zf.alias("error_flag")))
-    model = forest.fit_pool(pool, WEB_FEATURES, "line_id")
+    def pool_with_features(rows):
+        pool = forest.sample(reqs.select("line_id", "ip", "status"), "line_id", rows)
+        return (per_ip.select("ip", "ip_count").join(F.broadcast(pool), on="ip")
+                      .withColumn("error_flag", error_flag(F.col("status")))
+                      .select("line_id", "_rank", zc.alias("ip_count"), zf.alias("error_flag")))
+
+    model = forest.fit_pool(pool_with_features(scaler.rows), WEB_FEATURES, "line_id", scaler.rows,
+                            unfiltered=lambda: pool_with_features(None))
 
     z_count = zc
     scores = per_ip.select(
@@ -112,6 +115,6 @@ def detect_network(rows: DataFrame, key: str = "row_id", keep: list[str] | None
     scaler = StandardizerModel.fit(filled, feats)
     z_names = [f"_z_{f}" for f in feats]
     with_z = rounded(filled.withColumns({z: scaler.column(f) for z, f in zip(z_names, feats)}), z_names)
-    model = forest.fit(with_z, z_names, key)
+    model = forest.fit(with_z, z_names, key, rows=scaler.rows)
     scored = model.transform(with_z, z_names).drop(*z_names)
     return Detection(scored, model, scaler)

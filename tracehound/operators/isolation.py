@@ -185,21 +185,40 @@ class IsolationForest:
         self.sample_size = sample_size
         self.seed = seed
 
-    def sample(self, df: DataFrame, key: str) -> DataFrame:
+    def sample(self, df: DataFrame, key: str, rows: int | None = None) -> DataFrame:
         """The pool: the rows with the smallest hash of (seed, key), at most
-        trees x sample_size of them, each with its 0-based ``_rank``."""
-        h = F.xxhash64(F.lit(self.seed), F.col(key))
+        trees x sample_size of them, each with its 0-based ``_rank``.
+
+        A top-k keeps k rows per input partition before its single final merge, so with
+        many partitions the merge would receive partitions x k rows. When the row count
+        is known, rows are first filtered to hashes below the quantile that keeps about
+        twice k of them; the k smallest hashes all pass that filter unless fewer than k
+        pass, which :meth:`fit_pool` detects and repairs by sampling without the filter.
+        """
         limit = self.num_trees * self.sample_size
-        pool = df.withColumn("_h", h).orderBy("_h", key).limit(limit)
+        with_h = df.withColumn("_h", F.xxhash64(F.lit(self.seed), F.col(key)))
+        if rows is not None and rows > 2 * limit:
+            cut = int((2.0 * limit / rows) * 2.0 ** 64) - 2 ** 63
+            with_h = with_h.where(F.col("_h") < F.lit(cut))
+        pool = with_h.orderBy("_h", key).limit(limit)
         # The pool is bounded by ``limit`` rows, so one ordered window over it is cheap.
         return pool.withColumn("_rank", F.row_number().over(Window.orderBy("_h", key)) - 1)
 
-    def fit_pool(self, pool: DataFrame, features: list[str], key: str) -> IsolationForestModel:
-        """Grow the trees from a pool made by :meth:`sample` carrying the feature columns."""
-        spark = pool.sparkSession
+    def fit_pool(self, pool: DataFrame, features: list[str], key: str,
+                 rows: int | None = None, unfiltered=None) -> IsolationForestModel:
+        """Grow the trees from a pool made by :meth:`sample` carrying the feature columns.
+
+        ``rows`` is the input row count given to :meth:`sample`; if the filtered pool came
+        out short of min(rows, trees x sample_size), ``unfiltered()`` builds it again
+        without the hash filter.
+        """
         pool = pool.select(key, "_rank", *[F.col(f).cast("double").alias(f) for f in features])
         pool = pool.persist()
         size = pool.count()
+        limit = self.num_trees * self.sample_size
+        if rows is not None and unfiltered is not None and size < min(rows, limit):
+            pool.unpersist()
+            return self.fit_pool(unfiltered(), features, key)
         psi = min(self.sample_size, size)
         if size == 0:
             pool.unpersist()
@@ -225,8 +244,10 @@ class IsolationForest:
         node_rows = node_rows.sort_values(["tree", "node"]).reset_index(drop=True)
         return IsolationForestModel(features, psi, trees, seed, node_rows)
 
-    def fit(self, df: DataFrame, features: list[str], key: str) -> IsolationForestModel:
-        return self.fit_pool(self.sample(df, key), features, key)
+    def fit(self, df: DataFrame, features: list[str], key: str, rows: int | None = None) -> IsolationForestModel:
+        """Fit on ``df``; pass its row count as ``rows`` to bound the sampling merge."""
+        return self.fit_pool(self.sample(df, key, rows), features, key, rows,
+                             unfiltered=lambda: self.sample(df, key))
 
 
 def rounded(df: DataFrame, features: list[str], digits: int = 9) -> DataFrame:

@@ -20,17 +20,18 @@ class StandardizerModel:
     features: tuple[str, ...]
     means: tuple[float, ...]
     stddevs: tuple[float, ...]
+    rows: int | None = None
 
     @classmethod
     def fit(cls, df: DataFrame, features: list[str]) -> "StandardizerModel":
-        aggs = []
+        aggs = [F.count(F.lit(1)).alias("_rows")]
         for f in features:
             x = F.col(f).cast("double")
             aggs += [F.avg(x).alias(f"m_{f}"), F.stddev_pop(x).alias(f"s_{f}")]
         row = df.agg(*aggs).first()
         means = tuple(float(row[f"m_{f}"] or 0.0) for f in features)
         stds = tuple(float(row[f"s_{f}"] or 0.0) for f in features)
-        return cls(tuple(features), means, stds)
+        return cls(tuple(features), means, stds, int(row["_rows"]))
 
     def column(self, feature: str):
         """The standardized expression for one feature; 0 for a constant feature."""

@@ -1,13 +1,11 @@
-"""Bounded-memory summaries, computed per partition with ``mapInPandas`` and merged
-with ordinary Spark aggregates.
+"""Bounded-memory summaries merged with ordinary Spark aggregates.
 
 heavy_hitters: Misra-Gries counters (Agarwal et al., "Mergeable Summaries", 2012). Each
   task keeps at most k counters; a batch's exact counts are merged in and the (k+1)-th
   largest count is subtracted. Summed over tasks, every estimate lies in
   [true - N/(k+1), true].
-distinct_count: k minimum values of a 64-bit hash (Bar-Yossef et al., 2002). Each task
-  keeps its k smallest distinct hashes; the k smallest overall give (k-1)/U_k, and the
-  count is exact when fewer than k distinct hashes exist.
+distinct_estimates: HyperLogLog++ registers (Heule et al., 2013) per task, with an
+  exact recount when the estimate is small.
 """
 
 from __future__ import annotations
@@ -53,31 +51,19 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, k: int = 2000)
     return result
 
 
-def kmv_partials(df: DataFrame, hashes: dict[str, F.Column], k: int) -> DataFrame:
-    """Per task and per named hash column: its k smallest distinct values (unsigned order)."""
-    names = list(hashes)
+def distinct_estimates(df: DataFrame, values: dict[str, F.Column], rsd: float = 0.01,
+                       exact_below: int = 10_000) -> dict[str, int]:
+    """Distinct-value counts of several columns in bounded memory.
 
-    def smallest(batches):
-        kept = {name: np.zeros(0, dtype=np.uint64) for name in names}
-        for pdf in batches:
-            for name in names:
-                col = pdf[name].dropna().to_numpy(dtype=np.int64).view(np.uint64) ^ np.uint64(1 << 63)
-                kept[name] = np.union1d(kept[name], col)[:k]
-        for name in names:
-            signed = (kept[name] ^ np.uint64(1 << 63)).view(np.int64)
-            yield pd.DataFrame({"sketch": name, "h": signed})
-
-    cols = [c.alias(name) for name, c in hashes.items()]
-    return df.select(*cols).mapInPandas(smallest, "sketch string, h long")
-
-
-def kmv_estimate(partials: DataFrame, name: str, k: int) -> int:
-    """Distinct-count estimate of one sketch from the per-task partials."""
-    smallest = (partials.where(F.col("sketch") == name).select("h").distinct()
-                        .orderBy("h").limit(k))
-    row = smallest.agg(F.count(F.lit(1)).alias("m"), F.max("h").alias("top")).first()
-    m = int(row["m"])
-    if m < k:
-        return m
-    u = (int(row["top"]) + 2 ** 63 + 1) / 2.0 ** 64
-    return int(round((k - 1) / u))
+    HyperLogLog++ (Spark's ``approx_count_distinct``, relative standard deviation
+    ``rsd``) runs first: fixed-size registers per task, merged once. Counts it
+    estimates below ``exact_below`` are recounted exactly; their distinct sets are small,
+    so the exact pass is cheap, and any true count under 1,000 is reported exactly.
+    """
+    approx = df.agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in values.items()]).first()
+    result = {n: int(approx[n]) for n in values}
+    small = [n for n in values if result[n] < exact_below]
+    if small:
+        exact = df.agg(*[F.count_distinct(values[n]).alias(n) for n in small]).first()
+        result.update({n: int(exact[n]) for n in small})
+    return result

@@ -287,18 +287,16 @@ def failing_ip_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
         "ip", F.col("est").cast("bigint").alias("failing_est"))
 
 
-def distinct_clients_approx(spark: SparkSession, tables_dir: str, k: int = 16384) -> DataFrame:
+def distinct_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses, overall and among failing requests."""
-    from tracehound.operators.sketches import kmv_estimate, kmv_partials
+    from tracehound.operators.sketches import distinct_estimates
     reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"])
-    h = F.xxhash64(F.col("ip"))
-    partials = kmv_partials(reqs, {"all": h, "failing": F.when(F.col("status") >= 400, h)}, k)
-    partials = partials.persist()
-    est = {name: kmv_estimate(partials, name, k) for name in ("all", "failing")}
-    partials.unpersist()
+    est = distinct_estimates(reqs, {"all": F.col("ip"),
+                                    "failing": F.when(F.col("status") >= 400, F.col("ip"))})
     return spark.createDataFrame([(est["all"], est["failing"])],
                                  "clients_est bigint, failing_clients_est bigint")
 
+
 DISTINCT_CLIENTS_APPROX_SQL = ACCESS_LINES_SQL_CTE + """
 SELECT count(DISTINCT ip) AS clients_est,
   count(DISTINCT ip) FILTER (WHERE status >= 400) AS failing_clients_est
