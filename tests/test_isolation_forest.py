@@ -153,3 +153,16 @@ def test_filtered_pool_grows_the_same_forest(spark):
     for other in (filtered, repaired):
         assert other.psi == plain.psi
         assert other.nodes.equals(plain.nodes)
+
+
+def test_added_reports_sum_to_scan_counts(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    flows_flagged = scans.scan_flow_files(spark, tables).count()
+    by_dest = scans.top_anomalous_destinations(spark, tables).collect()
+    assert sum(r.anomalies for r in by_dest) == flows_flagged
+    web_flagged = scans.scan_web_logs(spark, tables).count()
+    by_path = scans.anomalous_url_paths(spark, tables).collect()
+    assert sum(r.anomalies for r in by_path) == web_flagged
+    assert all("?" not in r.path and 1 <= r.clients <= r.anomalies for r in by_path)
+    counts = [r.anomalies for r in by_path]
+    assert counts == sorted(counts, reverse=True)

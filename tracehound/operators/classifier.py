@@ -92,15 +92,17 @@ def alert_index(model: PipelineModel, alert_label: str = ALERT_LABEL) -> float:
 
 
 def classify(model: PipelineModel, df: DataFrame, prefix: str = "") -> DataFrame:
-    """Score rows carrying the five features; the label is never needed. Adds
-    ``prediction`` and ``p_<label>`` probabilities, dropping the vector columns."""
-    carried = [c for c in df.columns if c != "label_name"]
-    scored = model.transform(df.select(*carried))
+    """Score rows carrying the five features; the label is never needed (a row without
+    one is scored too) but is carried through when present. Adds ``prediction`` and
+    ``p_<label>`` probabilities, dropping the vector columns."""
+    carried = df.withColumnRenamed("label_name", "_label_name") if "label_name" in df.columns else df
+    scored = model.transform(carried)
     probs = vector_to_array(F.col("probability"))
     extra = {f"{prefix}p_{label}": probs.getItem(i) for i, label in enumerate(labels_of(model))}
     extra[f"{prefix}prediction"] = F.col("prediction")
     out = scored.withColumns(extra)
-    return out.drop(*[c for c in MODEL_OUTPUTS if c != f"{prefix}prediction" and c in out.columns])
+    out = out.drop(*[c for c in MODEL_OUTPUTS if c != f"{prefix}prediction" and c in out.columns])
+    return out.withColumnRenamed("_label_name", "label_name")
 
 
 def confusion(scored: DataFrame) -> DataFrame:

@@ -54,8 +54,7 @@ def train_flow_classifier(spark: SparkSession, tables_dir: str, model_dir: str |
     path, _ = trained_model(spark, tables_dir, model_dir)
     saved = classifier.load_model(path)
     rows = training_rows(spark, tables_dir)
-    scored = classifier.classify(saved, rows).join(rows.select("row_id", "label_name"), "row_id")
-    return classifier.confusion(scored)
+    return classifier.confusion(classifier.classify(saved, rows))
 
 
 def stream_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

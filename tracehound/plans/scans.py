@@ -33,7 +33,8 @@ def web_detection(spark: SparkSession, tables_dir: str, columns: list[str] | Non
 
 def flow_detection(spark: SparkSession, tables_dir: str):
     rows = read_spread(spark, tables_dir, "flow_rows")
-    return detect.detect_network(rows, "row_id", keep=["file_id", "source_ip"],
+    return detect.detect_network(rows, "row_id",
+                                 keep=["file_id", "source_ip", "destination_ip", "destination_port"],
                                  forest=IsolationForest(100, 256, 42))
 
 
@@ -246,3 +247,27 @@ def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(F.col("accepted") & ~healthy,
                F.when(F.col("mode") == "web", F.lit(reports.THREAT_TYPES["web"]))
                 .otherwise(F.lit(reports.THREAT_TYPES["network"]))).alias("threat_type"))
+
+
+def top_anomalous_destinations(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """Destinations (address and port text) ranked by anomalous flows aimed at them:
+    the network counterpart of the top attacking addresses. Flows from files without
+    a destination column count under a NULL address."""
+    flagged = detect.anomalies(flow_detection(spark, tables_dir).scored)
+    ranked = (flagged.groupBy("destination_ip", "destination_port")
+                     .agg(F.count(F.lit(1)).alias("anomalies"))
+                     .orderBy(F.col("anomalies").desc(), F.col("destination_ip").asc_nulls_last(),
+                              F.col("destination_port").asc_nulls_last()))
+    return ranked.limit(k) if k is not None else ranked
+
+
+def anomalous_url_paths(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """URL paths (query string removed) ranked by anomalous web requests, with the
+    number of distinct addresses that requested them: which endpoints a scan targets."""
+    flagged = scan_web_logs(spark, tables_dir).withColumn(
+        "path", F.regexp_extract(F.col("url"), r"^([^?#]*)", 1))
+    ranked = (flagged.groupBy("path")
+                     .agg(F.count(F.lit(1)).alias("anomalies"),
+                          F.count_distinct("ip").alias("clients"))
+                     .orderBy(F.col("anomalies").desc(), F.col("path").asc()))
+    return ranked.limit(k) if k is not None else ranked
