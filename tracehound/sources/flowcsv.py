@@ -53,14 +53,16 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     headers = lines.where(F.col("idx") == 0).select(
         "file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
     headers = headers.select("file_name", F.transform("raw_names", strip_blanks).alias("names"))
-    # One row per file: small enough to inspect on the driver.
-    header_rows = headers.collect()
-    clashing = [r.file_name for r in header_rows
-                if len({n.lower() for n in r.names}) != len(r.names)]
+    headers = headers.checkpoint()
+    # Only summaries reach the driver: a few clashing files, the distinct names, the widest header.
+    lowered = F.transform("names", lambda n: F.lower(n))
+    clashing = [r.file_name for r in headers.where(F.size(F.array_distinct(lowered)) != F.size("names"))
+                .select("file_name").limit(20).collect()]
     if clashing:
-        raise HeaderClashError(f"header names clash after stripping in: {sorted(clashing)[:20]}")
-    names = sorted({n for r in header_rows for n in r.names if n})
-    width = max((len(r.names) for r in header_rows), default=1)
+        raise HeaderClashError(f"header names clash after stripping in: {sorted(clashing)}")
+    names = sorted(r.name for r in headers.select(F.explode("names").alias("name")).distinct().collect()
+                   if r.name)
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
     data = lines.where(F.col("idx") >= 1).select(
         "file_name", F.col("idx").alias("line_no"), _split_csv(F.col("value"), width).alias("fields"))
     bound = data.join(headers, "file_name")
