@@ -22,7 +22,7 @@ def test_ingest_uploads(spark, data_dir, scale, tmp_path):
     tables = f"{data_dir}/{scale}"
     got = uploads.ingest_uploads(spark, tables, str(tmp_path / "ingest"))
     assert_same_rows(got, duck(tables), uploads.INGEST_UPLOADS_SQL)
-    written = spark.read.parquet(str(tmp_path / "ingest" / "requests")).count()
+    written = spark.read.parquet(str(tmp_path / "ingest" / "web" / "requests")).count()
     assert written == sum(r.rows_kept for r in got.collect() if r.mode == "web")
 
 

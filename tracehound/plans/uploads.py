@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracehound.operators import weblog
 from tracehound.plans.flows import typed_flows
-from tracehound.plans.weblog import ACCESS_LINES_SQL_CTE, line_outcomes, reject_lines
+from tracehound.plans.weblog import ACCESS_LINES_SQL_CTE, parsed_distinct_lines, write_parsed_lines
 from tracehound.session import work_path
 from tracehound.sources import uploads
 from tracehound.sources.tables import read_spread, read_table
@@ -31,35 +31,38 @@ def route_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Ingest every upload by its mode: typed requests (by UTC day) and their rejected
     lines for web files, typed flows for network files, and the list of rejected
-    uploads. Returns rows read and kept per upload."""
+    uploads. Returns rows read and kept per upload.
+
+    The access lines are decoded and parsed once; the parsed distinct lines are kept
+    while routing, counting and both log writes read them.
+    """
     out = out_dir or work_path(spark, "ingest")
     files = read_table(spark, tables_dir, "capture_files")
     lines = read_spread(spark, tables_dir, "access_lines")
     rows = read_spread(spark, tables_dir, "flow_rows")
-    routed = uploads.route(files, parseable_files(lines))
-
-    outcomes = line_outcomes(lines, with_text=False)
-    web_counts = outcomes.groupBy("file_id").agg(
-        F.count(F.lit(1)).alias("web_read"), F.count(F.when(F.col("timed"), 1)).alias("web_kept"))
-    flow_counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("flow_read"))
-    report = (routed.join(web_counts, "file_id", "left").join(flow_counts, "file_id", "left")
-                    .select("file_id", "file_name", "mode", "accepted",
-                            F.when(F.col("mode") == "web", F.coalesce("web_read", F.lit(0)))
-                             .otherwise(F.coalesce("flow_read", F.lit(0))).cast("bigint").alias("rows_read"),
-                            F.when(~F.col("accepted"), F.lit(0))
-                             .when(F.col("mode") == "web", F.coalesce("web_kept", F.lit(0)))
-                             .otherwise(F.coalesce("flow_read", F.lit(0))).cast("bigint").alias("rows_kept")))
-    report = report.checkpoint()
-
-    accepted = report.where(F.col("accepted"))
-    web_ok = accepted.where(F.col("mode") == "web").select("file_id")
-    net_ok = accepted.where(F.col("mode") == "network").select("file_id")
-    reqs = weblog.requests(lines.join(web_ok, "file_id", "left_semi"))
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
-    reqs.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(f"{out}/requests")
-    reject_lines(lines).write.mode("overwrite").parquet(f"{out}/rejected_lines")
-    typed_flows(rows.join(net_ok, "file_id", "left_semi")).write.mode("overwrite").parquet(f"{out}/flows")
-    report.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected_uploads")
+    parsed = parsed_distinct_lines(lines).persist()
+    try:
+        parseable = parsed.where(F.col("matched")).select("file_id").distinct()
+        routed = uploads.route(files, parseable)
+        web_counts = parsed.groupBy("file_id").agg(
+            F.count(F.lit(1)).alias("web_read"), F.count(F.when(F.col("timed"), 1)).alias("web_kept"))
+        flow_counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("flow_read"))
+        report = (routed.join(web_counts, "file_id", "left").join(flow_counts, "file_id", "left")
+                        .select("file_id", "file_name", "mode", "accepted",
+                                F.when(F.col("mode") == "web", F.coalesce("web_read", F.lit(0)))
+                                 .otherwise(F.coalesce("flow_read", F.lit(0))).cast("bigint").alias("rows_read"),
+                                F.when(~F.col("accepted"), F.lit(0))
+                                 .when(F.col("mode") == "web", F.coalesce("web_kept", F.lit(0)))
+                                 .otherwise(F.coalesce("flow_read", F.lit(0))).cast("bigint").alias("rows_kept")))
+        report = report.checkpoint()
+        accepted = report.where(F.col("accepted"))
+        web_ok = accepted.where(F.col("mode") == "web").select("file_id")
+        net_ok = accepted.where(F.col("mode") == "network").select("file_id")
+        write_parsed_lines(parsed, f"{out}/web", accepted_files=web_ok)
+        typed_flows(rows.join(net_ok, "file_id", "left_semi")).write.mode("overwrite").parquet(f"{out}/flows")
+        report.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected_uploads")
+    finally:
+        parsed.unpersist()
     return report
 
 

@@ -131,22 +131,57 @@ def standardize_web_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scaler.transform(feats, suffix="_z").select("line_id", "ip_count_z", "error_flag_z")
 
 
-def write_request_table(access_lines: DataFrame, out_dir: str) -> dict[str, str]:
+def parsed_distinct_lines(access_lines: DataFrame) -> DataFrame:
+    """Every distinct line with its text, encoding, parse flags and parsed fields: the one
+    table typed requests, rejects and per-file counts can all be taken from."""
+    parsed = weblog.parsed_lines(access_lines).select(
+        "line_id", "file_id", "line_no", "line", "encoding", "matched",
+        (F.col("matched") & F.col("ts").isNotNull()).alias("timed"),
+        "ip", "ts", "method", "url", "status", "size", "user_agent")
+    return weblog.distinct_lines(parsed)
+
+
+def timed_requests(parsed: DataFrame) -> DataFrame:
+    """Typed requests from :func:`parsed_distinct_lines`."""
+    return parsed.where(F.col("timed")).select(*weblog.TIMED_COLUMNS)
+
+
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """Dropped lines with their reason, from :func:`parsed_distinct_lines`."""
+    return parsed.where(~F.col("timed")).select(
+        "line_id", "file_id", "line_no", "line",
+        F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"))
+
+
+def write_parsed_lines(parsed: DataFrame, out_dir: str, accepted_files: DataFrame | None = None) -> dict[str, str]:
     """Write typed requests partitioned by UTC day and the rejected lines beside them.
 
-    Both writes replace earlier output at the same paths, so a rerun never duplicates.
-    The day is computed from epoch seconds, independent of the session time zone.
+    ``accepted_files`` (file_id), when given, limits the typed requests to those files;
+    every dropped line goes to the quarantine. Both writes replace earlier output at
+    the same paths, so a rerun never duplicates. The day is computed from epoch
+    seconds, independent of the session time zone.
     """
-    reqs = weblog.requests(access_lines)
     day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
     requests_path = f"{out_dir}/requests"
     quarantine_path = f"{out_dir}/quarantine"
+    reqs = timed_requests(parsed)
+    if accepted_files is not None:
+        reqs = reqs.join(accepted_files, "file_id", "left_semi").select(*weblog.TIMED_COLUMNS)
     (reqs.withColumn("day", day).write.mode("overwrite").partitionBy("day")
          .parquet(requests_path))
-    reject_lines(access_lines).write.mode("overwrite").parquet(quarantine_path)
+    rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     return {"requests": requests_path, "quarantine": quarantine_path}
 
 
+def write_request_table(access_lines: DataFrame, out_dir: str) -> dict[str, str]:
+    """Parse the lines once (kept for the two writes) and write requests and rejects."""
+    parsed = parsed_distinct_lines(access_lines).persist()
+    try:
+        return write_parsed_lines(parsed, out_dir)
+    finally:
+        parsed.unpersist()
+
+
 def load_access_log_table(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load all access-log lines into a day-partitioned request table and a quarantine;
     return the written request rows."""
