@@ -105,6 +105,11 @@ def classify(model: PipelineModel, df: DataFrame, prefix: str = "") -> DataFrame
     return out.withColumnRenamed("_label_name", "label_name")
 
 
+def alerts(scored: DataFrame, model: PipelineModel, alert_label: str = ALERT_LABEL) -> DataFrame:
+    """Scored rows predicted as ``alert_label``, whose index is looked up in the model."""
+    return scored.where(F.col("prediction") == F.lit(alert_index(model, alert_label)))
+
+
 def confusion(scored: DataFrame) -> DataFrame:
     """Rows per (label_name, prediction)."""
     return scored.groupBy("label_name", "prediction").agg(F.count(F.lit(1)).alias("count"))

@@ -64,6 +64,18 @@ def zero_filled(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return rows.select(*cols, *feats)
 
 
+def normalize_headers(df: DataFrame) -> DataFrame:
+    """Strip surrounding blanks from every column name; raise if two names then clash
+    (compared without case, as Spark resolves names)."""
+    stripped = [c.strip(" \t\r\n\f\v") for c in df.columns]
+    seen = {}
+    for raw, name in zip(df.columns, stripped):
+        if name.lower() in seen:
+            raise ValueError(f"columns {seen[name.lower()]!r} and {raw!r} clash once stripped")
+        seen[name.lower()] = raw
+    return df.toDF(*stripped)
+
+
 def header_names(files: DataFrame) -> DataFrame:
     """One row per header position of each CSV file with a non-empty header:
     file_id, position, raw_name, name (blanks stripped) and clash (case-insensitive)."""

@@ -42,14 +42,15 @@ def _split_csv(line: Column, width: int) -> Column:
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
-def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Every data line of the CSV files below ``path`` as file_name, line_no and one
-    string column per distinct header name (blanks stripped), bound by name per file.
+def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
+    """Every data line of the CSV files at ``path`` (a folder, or a list of files) as
+    file_name (relative to ``root``, by default the folder), line_no and one string
+    column per distinct header name (blanks stripped), bound by name per file.
 
     Raises :class:`HeaderClashError` when a file's stripped names clash.
     """
-    root = qualified(spark, path)
-    lines = number_lines(read_lines(spark, path), root)
+    base = qualified(spark, root or (path if isinstance(path, str) else path[0].rsplit("/", 1)[0]))
+    lines = number_lines(read_lines(spark, path), base)
     headers = lines.where(F.col("idx") == 0).select(
         "file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
     headers = headers.select("file_name", F.transform("raw_names", strip_blanks).alias("names"))
@@ -73,9 +74,9 @@ def read_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
     return bound.select("file_name", "line_no", *picked)
 
 
-def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_flow_csv(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
     """Flow CSV files as text columns under our names; absent columns are NULL."""
-    raw = read_csv_by_header(spark, path)
+    raw = read_csv_by_header(spark, path, root)
     cols = []
     for target in FLOW_COLUMNS:
         sources = [F.col(f"`{n}`") for n, t in FLOW_HEADER_NAMES.items() if t == target and n in raw.columns]
@@ -120,7 +121,7 @@ def infer_types(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.select(*keep, *out)
 
 
-def read_flow_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_flow_csv_inferred(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
     """Flow CSV files with every column kept (stripped header names) and typed by inference."""
-    raw = read_csv_by_header(spark, path)
+    raw = read_csv_by_header(spark, path, root)
     return infer_types(raw, [c for c in raw.columns if c not in ("file_name", "line_no")])

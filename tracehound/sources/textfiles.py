@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
-def read_lines(spark, path: str) -> DataFrame:
-    """Lines of every file below ``path`` (subfolders included) with file path and split start."""
-    return (spark.read.format("text").option("recursiveFileLookup", "true").load(path)
+def read_lines(spark, path: str | list[str]) -> DataFrame:
+    """Lines of every file below ``path`` (a folder, a file, or a list of them; subfolders
+    included) with file path and split start."""
+    paths = [path] if isinstance(path, str) else list(path)
+    return (spark.read.format("text").option("recursiveFileLookup", "true").load(paths)
                  .select("value", F.col("_metadata.file_path").alias("path"),
                          F.col("_metadata.file_block_start").alias("block_start")))
 

@@ -25,3 +25,51 @@ def route(files: DataFrame, parseable_files: DataFrame) -> DataFrame:
     accepted = (F.col("byte_size") > 0) & (
         (mode == "network") | F.coalesce(F.col("_parseable"), F.lit(False)))
     return marked.select("file_id", "file_name", mode.alias("mode"), accepted.alias("accepted"))
+
+
+def list_files(spark, folder: str) -> list[tuple[str, int]]:
+    """(path, size) of every file below ``folder``, as a file scan would list them."""
+    sc = spark.sparkContext
+    jpath = sc._jvm.org.apache.hadoop.fs.Path(folder)
+    fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
+    found = []
+    it = fs.listFiles(jpath, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if not name.startswith((".", "_")):
+            found.append((status.getPath().toString(), int(status.getLen())))
+    return found
+
+
+def ingest_folder(spark, folder: str) -> dict[str, DataFrame]:
+    """Route every file below ``folder`` by its lower-cased name and read it.
+
+    Returns ``routes`` (path, mode, byte_size, accepted), ``network`` (flow rows of the
+    CSV files, bound by each file's header) and ``web`` (timed requests of the other
+    files). Empty files are rejected, and so are web files without a line in the log
+    format.
+    """
+    from tracehound.operators import weblog
+    from tracehound.sources.flowcsv import read_flow_csv
+    from tracehound.sources.logs import read_log_lines
+    from tracehound.sources.textfiles import qualified
+
+    root = qualified(spark, folder)
+    files = spark.createDataFrame(list_files(spark, folder), "path string, byte_size long")
+    files = files.withColumn("file_name", F.expr(f"substring(path, {len(root) + 2})"))
+    listed = files.collect()
+    csv_paths = [r.path for r in listed if r.byte_size > 0 and r.path.lower().endswith(".csv")]
+    log_paths = [r.path for r in listed if r.byte_size > 0 and not r.path.lower().endswith(".csv")]
+    empty = spark.createDataFrame([], "file_id long, line_id long, file_name string, line_no int, raw binary")
+    lines = read_log_lines(spark, log_paths, root=folder) if log_paths else empty
+    parsed = weblog.parsed_lines(lines)
+    parseable = parsed.where(F.col("matched")).select("file_name").distinct().withColumn("_ok", F.lit(True))
+    mode = upload_mode(F.col("file_name"))
+    routes = files.join(parseable, "file_name", "left").select(
+        "file_name", mode.alias("mode"), "byte_size",
+        ((F.col("byte_size") > 0) & ((mode == "network") | F.coalesce("_ok", F.lit(False)))).alias("accepted"))
+    network = read_flow_csv(spark, csv_paths, root=folder) if csv_paths else None
+    web = weblog.requests(lines, ["line_id", "file_id", "line_no", "ip", "ts", "method", "url",
+                                  "status", "size", "user_agent"])
+    return {"routes": routes, "network": network, "web": web}
