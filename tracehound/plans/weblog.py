@@ -325,8 +325,11 @@ def failing_ip_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses, overall and among failing requests."""
     from tracehound.operators.sketches import distinct_estimates
-    reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"])
-    est = distinct_estimates(reqs, {"all": F.col("ip"),
+    # A line delivered twice carries the same address, so distinct counts need no
+    # de-duplication of lines: the timed rows are sketched straight from the scan stage.
+    timed = weblog.parsed_lines(_lines(spark, tables_dir)).where(
+        F.col("matched") & F.col("ts").isNotNull()).select("ip", "status")
+    est = distinct_estimates(timed, {"all": F.col("ip"),
                                     "failing": F.when(F.col("status") >= 400, F.col("ip"))})
     return spark.createDataFrame([(est["all"], est["failing"])],
                                  "clients_est bigint, failing_clients_est bigint")
