@@ -5,7 +5,8 @@ psi), then ranked by hash inside the group; the first L ranks form the pool. The
 sees about 2L rows per group however large the group. Groups that by chance keep fewer
 than min(n_g, L) rows are redone with every row kept, so the pool is always exact.
 
-Trees: one grouped map per (group, tree), as in :mod:`tracehound.operators.isolation`.
+Trees: one grouped map per group; it receives the group's pool once and grows every
+tree of that group, with the same draws as :mod:`tracehound.operators.isolation`.
 
 Scoring: rows (or distinct feature tuples with a weight) are split into buckets of at
 most ``rows_per_task`` per group, the group's node table is replicated to each of its
@@ -57,26 +58,36 @@ class GroupedIsolationForest:
 
     def fit_pool(self, pool: DataFrame, group: str, features: list[str], key: str) -> DataFrame:
         """The node table of every group's forest:
-        (group, tree, node, feature, threshold, size, psi)."""
+        (group, tree, node, feature, threshold, size, psi).
+
+        One grouped map per group: its pool (at most trees x psi rows) arrives once and
+        all its trees are grown from it; tree t takes pool ranks (t * psi + j) mod P.
+        """
         trees, psi_max, seed = self.num_trees, self.sample_size, self.seed
-        psi = F.least(F.col("_pool"), F.lit(psi_max))
-        members = (pool.select(group, key, "_rank", "_pool", *[F.col(f).cast("double").alias(f) for f in features])
-                       .withColumn("_psi", psi)
-                       .withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))))
-                       .where(F.pmod(F.col("_rank") - F.col("tree") * F.col("_psi"), F.col("_pool"))
-                              < F.col("_psi")))
+        rows = pool.select(group, key, "_rank", "_pool",
+                           *[F.col(f).cast("double").alias(f) for f in features])
         schema = f"{group} long, tree int, node int, feature int, threshold double, size int, psi int"
 
-        def grow(rows: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.sort_values(key, kind="mergesort")
-            g, tree, p = rows[group].iloc[0], int(rows["tree"].iloc[0]), int(rows["_psi"].iloc[0])
-            nodes = pd.DataFrame(grow_tree(tree, rows[features].to_numpy(dtype=float), seed, depth_limit(p)),
-                                 columns=["tree", "node", "feature", "threshold", "size"])
-            nodes.insert(0, group, g)
-            nodes["psi"] = p
+        def grow_all(part: pd.DataFrame) -> pd.DataFrame:
+            part = part.sort_values("_rank", kind="mergesort")
+            size = int(part["_pool"].iloc[0])
+            psi = min(psi_max, size)
+            x_all = part[features].to_numpy(dtype=float)
+            keys = part[key].to_numpy()
+            out = []
+            for tree in range(trees):
+                members = (tree * psi + np.arange(psi)) % size
+                members = members[np.argsort(keys[members], kind="mergesort")]
+                out.extend(grow_tree(tree, x_all[members], seed, depth_limit(psi)))
+            nodes = pd.DataFrame(out, columns=["tree", "node", "feature", "threshold", "size"])
+            nodes.insert(0, group, part[group].iloc[0])
+            nodes["psi"] = psi
             return nodes
 
-        return members.groupBy(group, "tree").applyInPandas(grow, schema)
+        # The pools are small, so adaptive execution would merge them into one task and
+        # grow every forest serially; an explicit partition count keeps groups spread.
+        spread_to = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(spread_to, group).groupBy(group).applyInPandas(grow_all, schema)
 
     def score(self, nodes: DataFrame, data: DataFrame, group: str, features: list[str],
               rows_per_task: int = 500_000) -> DataFrame:

@@ -237,7 +237,10 @@ class IsolationForest:
             return pd.DataFrame(grow_tree(tree, x, seed, max_depth),
                                 columns=["tree", "node", "feature", "threshold", "size"])
 
-        nodes = members.groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
+        # The pool is small, so adaptive execution would merge it into one task and grow
+        # the trees serially; an explicit partition count keeps them spread over cores.
+        spread_to = min(trees, pool.sparkSession.sparkContext.defaultParallelism)
+        nodes = members.repartition(spread_to, "tree").groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
         # At most trees x 2^(depth+1) rows: a bounded table read on the driver.
         node_rows = nodes.toPandas()
         pool.unpersist()
