@@ -1,4 +1,4 @@
-"""Flow-row jobs against the DuckDB reference SQL, on the small and the odd tables."""
+"""Flow-row jobs against the DuckDB check SQL, on the small and the odd tables."""
 
 from __future__ import annotations
 
@@ -24,7 +24,7 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, data_dir, scale, name, job, sql):
+def test_matches_duckdb_sql(spark, data_dir, scale, name, job, sql):
     tables = f"{data_dir}/{scale}"
     assert_same_rows(job(spark, tables), duck(tables), sql)
 

@@ -1,4 +1,4 @@
-"""Upload routing and ingest against reference SQL; sketches against exact counts."""
+"""Upload routing and ingest against DuckDB check SQL; sketches against exact counts."""
 
 from __future__ import annotations
 

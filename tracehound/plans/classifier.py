@@ -103,7 +103,7 @@ def classifier_reload(spark: SparkSession, tables_dir: str, model_dir: str | Non
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables registered as views under their names.
+# DuckDB check SQL over the input tables registered as views under their names.
 # ---------------------------------------------------------------------------
 
 _LABELS_CTE = FLOW_FEATURES_SQL_CTE + """

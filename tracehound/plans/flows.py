@@ -109,7 +109,7 @@ def load_flow_table(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables registered as views under their names.
+# DuckDB check SQL over the input tables registered as views under their names.
 # ---------------------------------------------------------------------------
 
 def number_sql(col: str) -> str:

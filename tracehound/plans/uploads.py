@@ -67,7 +67,7 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = N
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables registered as views under their names.
+# DuckDB check SQL over the input tables registered as views under their names.
 # ---------------------------------------------------------------------------
 
 _ROUTED_CTE = ACCESS_LINES_SQL_CTE + """

@@ -191,7 +191,7 @@ def load_access_log_table(spark: SparkSession, tables_dir: str, out_dir: str | N
 
 
 # ---------------------------------------------------------------------------
-# DuckDB reference SQL over the input tables registered as views under their names.
+# DuckDB check SQL over the input tables registered as views under their names.
 # The tests run these and compare them with the jobs above.
 # ---------------------------------------------------------------------------
 
