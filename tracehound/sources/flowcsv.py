@@ -35,10 +35,14 @@ class HeaderClashError(ValueError):
     """A file's header names repeat once blanks are stripped (compared without case)."""
 
 
+# CSV as written by common tools: a quote inside a quoted field is doubled.
+CSV_OPTIONS = {"escape": '"'}
+
+
 def _split_csv(line: Column, width: int) -> Column:
     """A CSV line as an array of ``width`` strings (quotes honoured, empty as NULL)."""
     schema = ", ".join(f"c{i} string" for i in range(width))
-    parsed = F.from_csv(line, schema)
+    parsed = F.from_csv(line, schema, CSV_OPTIONS)
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
