@@ -20,6 +20,7 @@ from tracehound.operators import flows as flow_ops
 from tracehound.operators.isolation import IsolationForest, IsolationForestModel, anomaly_label, rounded
 from tracehound.operators.scaling import StandardizerModel
 from tracehound.operators.weblog import error_flag
+from tracehound.session import reliable_checkpoint
 
 WEB_FEATURES = ["ip_count", "error_flag"]
 
@@ -78,7 +79,7 @@ def detect_web(reqs: DataFrame, forest: IsolationForest | None = None) -> Detect
     """
     forest = forest or IsolationForest()
     # One row per address, used three times: written once to the shared checkpoint folder.
-    per_ip = per_ip_counts(reqs).checkpoint()
+    per_ip = reliable_checkpoint(per_ip_counts(reqs))
     scaler = web_scaler(per_ip)
     zc = _z(scaler, "ip_count", F.col("ip_count"))
     zf = _z(scaler, "error_flag", F.col("error_flag"))

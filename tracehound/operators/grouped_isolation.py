@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tracehound.operators.isolation import _Scorer, depth_limit, grow_tree
+from tracehound.session import reliable_checkpoint
 
 
 class GroupedIsolationForest:
@@ -43,8 +44,8 @@ class GroupedIsolationForest:
     def sample(self, df: DataFrame, group: str, key: str) -> DataFrame:
         """Per group pool with ``_rank`` and the pool size ``_pool``."""
         limit = self.num_trees * self.sample_size
-        counts = df.groupBy(group).agg(F.count(F.lit(1)).alias("n")).checkpoint()
-        ranked = self._ranked(df, group, key, counts, keep_all=False).checkpoint()
+        counts = reliable_checkpoint(df.groupBy(group).agg(F.count(F.lit(1)).alias("n")))
+        ranked = reliable_checkpoint(self._ranked(df, group, key, counts, keep_all=False))
         got = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("got"))
         short = (counts.join(got, group, "left")
                        .where(F.coalesce("got", F.lit(0)) < F.least("n", F.lit(limit)))

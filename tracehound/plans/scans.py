@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracehound.operators import detect, reports, weblog
 from tracehound.operators.isolation import IsolationForest
-from tracehound.session import checkpoint_dir, work_path
+from tracehound.session import checkpoint_dir, reliable_checkpoint, work_path
 from tracehound.sources.tables import read_spread, read_table
 
 SCAN_WEB_COLUMNS = ["line_id", "ip", "ts", "method", "url", "status", "size", "user_agent",
@@ -23,7 +23,7 @@ def _requests(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataF
     reads them three times (address counts, forest pool, scoring join)."""
     checkpoint_dir(spark)
     reqs = weblog.requests(read_spread(spark, tables_dir, "access_lines"), columns)
-    return reqs.checkpoint()
+    return reliable_checkpoint(reqs)
 
 
 def web_detection(spark: SparkSession, tables_dir: str, columns: list[str] | None = None):
@@ -165,7 +165,7 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
     standardization and forest). Scores depend on (ip_count, error_flag) only, so each
     file's distinct pairs are scored and weighted by their request counts."""
     from tracehound.operators.isolation import anomaly_label
-    reqs = weblog.requests(lines, ["line_id", "file_id", "ip", "status"]).checkpoint()
+    reqs = reliable_checkpoint(weblog.requests(lines, ["line_id", "file_id", "ip", "status"]))
     per_ip = reqs.groupBy("file_id", "ip").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum(weblog.error_flag(F.col("status"))).cast("bigint").alias("f"))
@@ -187,7 +187,7 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
                 .select("file_id", "line_id", "_rank", "_pool",
                         z(F.col("c"), "mc", "sc").alias("zc"),
                         z(weblog.error_flag(F.col("status")), "mf", "sf").alias("zf")))
-    nodes = forest.fit_pool(pool, "file_id", ["zc", "zf"], "line_id").checkpoint()
+    nodes = reliable_checkpoint(forest.fit_pool(pool, "file_id", ["zc", "zf"], "line_id"))
     pairs = per_ip.select("file_id", "c", F.explode(F.array(
         F.struct(F.lit(0).alias("flag"), (F.col("c") - F.col("f")).alias("requests")),
         F.struct(F.lit(1).alias("flag"), F.col("f").alias("requests")))).alias("p")).select(
@@ -212,9 +212,10 @@ def _file_flow_threats(rows: DataFrame, forest) -> DataFrame:
     stats = filled.groupBy("file_id").agg(*aggs)
     zs = [F.round(F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}"))
                   .otherwise(0.0), 9).alias(f"z_{f}") for f in feats]
-    with_z = filled.join(stats, "file_id").select("row_id", "file_id", *zs).checkpoint()
+    with_z = reliable_checkpoint(filled.join(stats, "file_id").select("row_id", "file_id", *zs))
     z_names = [f"z_{f}" for f in feats]
-    nodes = forest.fit_pool(forest.sample(with_z, "file_id", "row_id"), "file_id", z_names, "row_id").checkpoint()
+    nodes = reliable_checkpoint(
+        forest.fit_pool(forest.sample(with_z, "file_id", "row_id"), "file_id", z_names, "row_id"))
     tuples = with_z.groupBy("file_id", *z_names).agg(F.count(F.lit(1)).alias("flows"))
     scored = forest.score(nodes, tuples, "file_id", z_names)
     return scored.where(anomaly_label(F.col("isolation_score")) == -1).groupBy("file_id").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracehound.operators import weblog
 from tracehound.plans.flows import typed_flows
 from tracehound.plans.weblog import ACCESS_LINES_SQL_CTE, parsed_distinct_lines, write_parsed_lines
-from tracehound.session import work_path
+from tracehound.session import reliable_checkpoint, work_path
 from tracehound.sources import uploads
 from tracehound.sources.tables import read_spread, read_table
 
@@ -54,7 +54,7 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = N
                                 F.when(~F.col("accepted"), F.lit(0))
                                  .when(F.col("mode") == "web", F.coalesce("web_kept", F.lit(0)))
                                  .otherwise(F.coalesce("flow_read", F.lit(0))).cast("bigint").alias("rows_kept")))
-        report = report.checkpoint()
+        report = reliable_checkpoint(report)
         accepted = report.where(F.col("accepted"))
         web_ok = accepted.where(F.col("mode") == "web").select("file_id")
         net_ok = accepted.where(F.col("mode") == "network").select("file_id")

@@ -60,3 +60,10 @@ def work_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "tracehound-work", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def reliable_checkpoint(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (set first when a
+    local session has none): cuts lineage and survives the loss of executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.functions.text import strip_blanks
+from tracehound.session import reliable_checkpoint
 from tracehound.sources.textfiles import number_lines, qualified, read_lines
 
 # Flow CSV header names (blanks stripped) and the column name each one is read into.
@@ -58,7 +59,7 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     headers = lines.where(F.col("idx") == 0).select(
         "file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
     headers = headers.select("file_name", F.transform("raw_names", strip_blanks).alias("names"))
-    headers = headers.checkpoint()
+    headers = reliable_checkpoint(headers)
     # Only summaries reach the driver: a few clashing files, the distinct names, the widest header.
     lowered = F.transform("names", lambda n: F.lower(n))
     clashing = [r.file_name for r in headers.where(F.size(F.array_distinct(lowered)) != F.size("names"))

@@ -19,10 +19,12 @@ def spread(df: DataFrame) -> DataFrame:
     Large inputs already have more splits than cores and pass through unchanged, without
     a shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the scan as is
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_spread(spark: SparkSession, tables_dir: str, name: str, columns: list[str] | None = None) -> DataFrame:
