@@ -104,11 +104,9 @@ def log_parse_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_lines(access_lines: DataFrame) -> DataFrame:
-    """Distinct lines the parse drops, with reason 'no_match' or 'bad_time'."""
-    outcomes = line_outcomes(access_lines).where(~F.col("timed"))
-    return outcomes.select(
-        "line_id", "file_id", "line_no", "line",
-        F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"))
+    """Distinct lines the parse drops, with reason 'no_match' or 'bad_time'. Only the
+    text and the parse flags travel through the de-duplication."""
+    return rejected_lines(line_outcomes(access_lines))
 
 
 def log_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +145,8 @@ def timed_requests(parsed: DataFrame) -> DataFrame:
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
-    """Dropped lines with their reason, from :func:`parsed_distinct_lines`."""
+    """Dropped lines with their reason ('no_match', else 'bad_time'), from distinct lines
+    carrying text and parse flags (:func:`line_outcomes` or :func:`parsed_distinct_lines`)."""
     return parsed.where(~F.col("timed")).select(
         "line_id", "file_id", "line_no", "line",
         F.when(~F.col("matched"), F.lit("no_match")).otherwise(F.lit("bad_time")).alias("reason"))
