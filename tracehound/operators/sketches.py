@@ -4,7 +4,7 @@ heavy_hitters: Misra-Gries counters (Agarwal et al., "Mergeable Summaries", 2012
   task keeps at most k counters; a batch's exact counts are merged in and the (k+1)-th
   largest count is subtracted. Summed over tasks, every estimate lies in
   [true - N/(k+1), true].
-distinct_estimates: HyperLogLog++ registers (Heule et al., 2013) per task, with an
+distinct_estimates: HyperLogLog sketches (Flajolet et al., 2007) per task, with an
   exact recount when the estimate is small.
 """
 
@@ -51,17 +51,20 @@ def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, k: int = 2000)
     return result
 
 
-def distinct_estimates(df: DataFrame, values: dict[str, F.Column], rsd: float = 0.01,
+def distinct_estimates(df: DataFrame, values: dict[str, F.Column], lg_config_k: int = 14,
                        exact_below: int = 10_000) -> dict[str, int]:
     """Distinct-value counts of several columns in bounded memory.
 
-    HyperLogLog++ (Spark's ``approx_count_distinct``, relative standard deviation
-    ``rsd``) runs first: fixed-size registers per task, merged once. Counts it
-    estimates below ``exact_below`` are recounted exactly; their distinct sets are small,
-    so the exact pass is cheap, and any true count under 1,000 is reported exactly.
+    A HyperLogLog sketch per column (Spark's ``hll_sketch_agg``; 2^14 registers give a
+    relative standard error of about 0.8 %) is built per task and merged once; NULLs
+    are ignored. Counts it estimates below ``exact_below`` are recounted exactly: their
+    distinct sets are small, so the exact pass is cheap, and any true count under
+    1,000 is reported exactly.
     """
-    approx = df.agg(*[F.approx_count_distinct(c, rsd).alias(n) for n, c in values.items()]).first()
-    result = {n: int(approx[n]) for n in values}
+    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), lg_config_k)).alias(n)
+                for n, c in values.items()]
+    approx = df.agg(*sketches).first()
+    result = {n: int(approx[n] or 0) for n in values}
     small = [n for n in values if result[n] < exact_below]
     if small:
         exact = df.agg(*[F.count_distinct(values[n]).alias(n) for n in small]).first()
