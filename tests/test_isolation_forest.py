@@ -166,3 +166,18 @@ def test_added_reports_sum_to_scan_counts(spark, data_dir):
     assert all("?" not in r.path and 1 <= r.clients <= r.anomalies for r in by_path)
     counts = [r.anomalies for r in by_path]
     assert counts == sorted(counts, reverse=True)
+
+
+def test_evidence_export_round_trip(spark, data_dir, tmp_path):
+    tables = f"{data_dir}/sf0.001"
+    out = str(tmp_path / "evidence")
+    report = [r.text for r in scans.failing_evidence_export(spark, tables, out).orderBy("line").collect()]
+    from tracehound.operators import weblog
+    failing = weblog.web_features(weblog.requests(read_table(spark, tables, "access_lines"))).where(
+        F.col("status") >= 400).select(*weblog.TIMED_COLUMNS, "error_flag", "ip_count")
+    back = spark.read.option("header", True).schema(failing.schema).csv(f"{out}/anomalies_access_lines")
+    assert sorted(map(tuple, back.collect())) == sorted(map(tuple, failing.collect()))
+    assert report == ["AI Analysis Report", "Target: access_lines", f"Threats: {failing.count()}"]
+    again = [r.text for r in scans.failing_evidence_export(spark, tables, out).orderBy("line").collect()]
+    assert again == report
+    assert spark.read.option("header", True).csv(f"{out}/anomalies_access_lines").count() == failing.count()
