@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tracehound.operators import flows as flow_ops
 from tracehound.operators.isolation import IsolationForest, IsolationForestModel, anomaly_label, rounded
 from tracehound.operators.scaling import StandardizerModel
+from tracehound.operators.skew import join_per_key
 from tracehound.operators.weblog import error_flag
 from tracehound.session import reliable_checkpoint
 
@@ -75,7 +76,7 @@ def detect_web(reqs: DataFrame, forest: IsolationForest | None = None) -> Detect
     requests by key and joined to the per-address counts with the pool broadcast (its
     size is bounded by trees x sample size). Since the features of a request are
     (ip_count, error_flag), each address gets the scores of both flag values, and one
-    join on ip brings ip_count and the score back to the requests.
+    join on ip (hot addresses by broadcast) brings ip_count and the score back.
     """
     forest = forest or IsolationForest()
     # One row per address, used three times: written once to the shared checkpoint folder.
@@ -98,7 +99,7 @@ def detect_web(reqs: DataFrame, forest: IsolationForest | None = None) -> Detect
         "ip", "ip_count",
         model.score_column(z_count, _z(scaler, "error_flag", F.lit(0))).alias("score0"),
         model.score_column(z_count, _z(scaler, "error_flag", F.lit(1))).alias("score1"))
-    scored = (reqs.join(scores, on="ip")
+    scored = (join_per_key(reqs, scores, "ip", "ip_count")
                   .withColumn("error_flag", error_flag(F.col("status")))
                   .withColumn("isolation_score",
                               F.when(F.col("error_flag") == 1, F.col("score1")).otherwise(F.col("score0")))

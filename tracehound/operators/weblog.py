@@ -141,10 +141,12 @@ def requests_per_ip(reqs: DataFrame) -> DataFrame:
 def web_features(reqs: DataFrame) -> DataFrame:
     """Add ``ip_count`` (requests of the same ip text) and ``error_flag`` to each request.
 
-    Counts are aggregated per ip and joined back instead of a window partitioned by ip:
-    the join lets adaptive execution broadcast the count table when it is measured small
-    and split skewed partitions otherwise, while a window would put a hot address in one task.
+    Counts are aggregated per ip (partial aggregation first) and joined back, with the
+    few hot addresses joined by broadcast (:func:`tracehound.operators.skew.join_per_key`);
+    a window partitioned by ip would put a hot address's rows in one task.
     """
-    counts = reqs.groupBy("ip").agg(F.count(F.lit(1)).alias("ip_count"))
-    return (reqs.join(counts, on="ip", how="inner")
+    from tracehound.operators.skew import join_per_key
+    from tracehound.session import reliable_checkpoint
+    counts = reliable_checkpoint(reqs.groupBy("ip").agg(F.count(F.lit(1)).alias("ip_count")))
+    return (join_per_key(reqs, counts, "ip", "ip_count")
                 .withColumn("error_flag", error_flag(F.col("status"))))
