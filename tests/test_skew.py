@@ -43,3 +43,18 @@ def test_hot_address_is_joined_by_broadcast(spark):
     assert len(rows) == n and counts["198.51.100.7"] == n // 3
     assert all(counts[r.ip] == sum(1 for q in rows if q.ip == r.ip) for r in rows[:50])
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" in plan, plan
+
+
+def test_file_table_join_both_ways(spark):
+    from tracehound.operators.skew import join_file_table
+    # Made-up rows: file 0 holds half of them.
+    rows = spark.range(4000).select(F.col("id").alias("row_id"),
+                                    F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") % 50).alias("file_id"))
+    files = spark.range(0, 50, 3).select(F.col("id").alias("file_id"), F.lit("x").alias("tag"))
+    expected = sorted(tuple(r) for r in rows.join(files, "file_id", "left_semi").collect())
+    small = sorted(tuple(r) for r in join_file_table(rows, files, "file_id", "left_semi").collect())
+    salted = sorted(tuple(r) for r in join_file_table(rows, files, "file_id", "left_semi",
+                                                       max_broadcast_rows=1, salts=8).collect())
+    assert small == expected == salted
+    inner = join_file_table(rows, files, "file_id", max_broadcast_rows=1, salts=8)
+    assert inner.columns == ["file_id", "row_id", "tag"] and inner.count() == len(expected)

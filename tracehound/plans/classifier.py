@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.operators import classifier, flows
+from tracehound.operators.skew import join_file_table
 from tracehound.plans.flows import FLOW_FEATURES_SQL_CTE, number_sql
 from tracehound.session import work_path
 from tracehound.streaming.alerts import STREAM_HEADER
@@ -77,7 +78,7 @@ def stream_complete_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoreable rows of accepted stream files."""
     drops = read_table(spark, tables_dir, "stream_drops").where(
         F.col("header") == F.lit(STREAM_HEADER)).select("drop_id")
-    rows = read_table(spark, tables_dir, "stream_flows").join(drops, "drop_id", "left_semi")
+    rows = join_file_table(read_table(spark, tables_dir, "stream_flows"), drops, "drop_id", "left_semi")
     return complete_stream_rows(rows)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tracehound.functions.numbers import parse_int
 from tracehound.operators import flows, reports, scaling
+from tracehound.operators.skew import join_file_table
 from tracehound.session import work_path
 from tracehound.sources.tables import read_spread, read_table
 
@@ -62,7 +63,7 @@ def backfill_flow_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Placeholder addresses for rows of files with no address column."""
     files = flows.files_without_address(read_table(spark, tables_dir, "capture_files"))
     rows = _rows(spark, tables_dir).select("row_id", "file_id", "line_no")
-    return rows.join(files, on="file_id", how="left_semi").select(
+    return join_file_table(rows, files, "file_id", "left_semi").select(
         "row_id", "file_id", "line_no", flows.placeholder_ip(F.col("line_no")).alias("ip"))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tracehound.operators import detect, reports, weblog
 from tracehound.operators.isolation import IsolationForest
+from tracehound.operators.skew import join_file_table
 from tracehound.session import checkpoint_dir, reliable_checkpoint, work_path
 from tracehound.sources.tables import read_spread, read_table
 
@@ -236,8 +237,8 @@ def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     accepted_web = routed.where(F.col("accepted") & (F.col("mode") == "web")).select("file_id")
     accepted_net = routed.where(F.col("accepted") & (F.col("mode") == "network")).select("file_id")
     forest = GroupedIsolationForest(100, 256, 42)
-    web = _file_web_threats(lines.join(accepted_web, "file_id", "left_semi"), forest)
-    net = _file_flow_threats(rows.join(accepted_net, "file_id", "left_semi"), forest)
+    web = _file_web_threats(join_file_table(lines, accepted_web, "file_id", "left_semi"), forest)
+    net = _file_flow_threats(join_file_table(rows, accepted_net, "file_id", "left_semi"), forest)
     threats = web.unionByName(net)
     joined = routed.join(threats, "file_id", "left")
     count = F.when(F.col("accepted"), F.coalesce(F.col("threats"), F.lit(0)).cast("bigint"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.operators import weblog
+from tracehound.operators.skew import join_file_table
 from tracehound.plans.flows import typed_flows
 from tracehound.plans.weblog import ACCESS_LINES_SQL_CTE, parsed_distinct_lines, write_parsed_lines
 from tracehound.session import reliable_checkpoint, work_path
@@ -59,7 +60,7 @@ def ingest_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = N
         web_ok = accepted.where(F.col("mode") == "web").select("file_id")
         net_ok = accepted.where(F.col("mode") == "network").select("file_id")
         write_parsed_lines(parsed, f"{out}/web", accepted_files=web_ok)
-        typed_flows(rows.join(net_ok, "file_id", "left_semi")).write.mode("overwrite").parquet(f"{out}/flows")
+        typed_flows(join_file_table(rows, net_ok, "file_id", "left_semi")).write.mode("overwrite").parquet(f"{out}/flows")
         report.where(~F.col("accepted")).write.mode("overwrite").parquet(f"{out}/rejected_uploads")
     finally:
         parsed.unpersist()

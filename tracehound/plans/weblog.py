@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.operators import reports, scaling, weblog
+from tracehound.operators.skew import join_file_table
 from tracehound.session import work_path
 from tracehound.sources.tables import read_spread, read_table
 
@@ -165,7 +166,7 @@ def write_parsed_lines(parsed: DataFrame, out_dir: str, accepted_files: DataFram
     quarantine_path = f"{out_dir}/quarantine"
     reqs = timed_requests(parsed)
     if accepted_files is not None:
-        reqs = reqs.join(accepted_files, "file_id", "left_semi").select(*weblog.TIMED_COLUMNS)
+        reqs = join_file_table(reqs, accepted_files, "file_id", "left_semi").select(*weblog.TIMED_COLUMNS)
     (reqs.withColumn("day", day).write.mode("overwrite").partitionBy("day")
          .parquet(requests_path))
     rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)

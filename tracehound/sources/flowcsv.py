@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.functions.text import strip_blanks
+from tracehound.operators.skew import join_file_table
 from tracehound.session import reliable_checkpoint
 from tracehound.sources.textfiles import number_lines, qualified, read_lines
 
@@ -71,7 +72,7 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     width = headers.agg(F.max(F.size("names"))).first()[0] or 1
     data = lines.where(F.col("idx") >= 1).select(
         "file_name", F.col("idx").alias("line_no"), _split_csv(F.col("value"), width).alias("fields"))
-    bound = data.join(headers, "file_name")
+    bound = join_file_table(data, headers, "file_name")
     picked = []
     for n in names:
         pos = F.array_position(F.col("names"), F.lit(n)).cast("int")
