@@ -14,6 +14,7 @@ CASES = [
     ("categorical_feature_map", classifier.categorical_feature_map, classifier.CATEGORICAL_FEATURE_MAP_SQL),
     ("stream_header_check", classifier.stream_header_check, classifier.STREAM_HEADER_CHECK_SQL),
     ("stream_complete_flows", classifier.stream_complete_flows, classifier.STREAM_COMPLETE_FLOWS_SQL),
+    ("stream_file_quarantine", classifier.stream_file_quarantine, classifier.STREAM_FILE_QUARANTINE_SQL),
 ]
 
 
@@ -63,3 +64,12 @@ def test_more_than_two_labels_is_an_error(spark):
         " bwd_pkt_len_mean double, label_name string")
     with pytest.raises(ValueError):
         clf.train_classifier(rows)
+
+
+def test_stream_file_quarantine_reasons(spark, data_dir):
+    tables = f"{data_dir}/sf0.01"
+    rows = classifier.stream_file_quarantine(spark, tables).collect()
+    rejected = {r.drop_id for r in classifier.stream_header_check(spark, tables).collect() if not r.accepted}
+    assert {r.drop_id for r in rows} == rejected
+    assert {r.reason for r in rows} <= {"wrong_width", "respaced", "reordered", "unknown_names"}
+    assert {"respaced", "reordered"} <= {r.reason for r in rows}

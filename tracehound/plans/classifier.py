@@ -68,6 +68,21 @@ def stream_header_check(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"))
 
 
+def stream_file_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dropped file the scorer rejects, with its header and why: 'wrong_width'
+    (not seven names), 'respaced' (the right names in order, spaced differently),
+    'reordered' (the right names in another order) or 'unknown_names'."""
+    expected = [n.strip() for n in STREAM_HEADER.split(",")]
+    drops = read_table(spark, tables_dir, "stream_drops").where(F.col("header") != F.lit(STREAM_HEADER))
+    names = F.transform(F.split(F.col("header"), ",", -1), lambda n: F.trim(n))
+    wanted = F.array(*[F.lit(n) for n in expected])
+    reason = (F.when(F.size(names) != len(expected), F.lit("wrong_width"))
+               .when(names == wanted, F.lit("respaced"))
+               .when(F.array_sort(names) == F.array_sort(wanted), F.lit("reordered"))
+               .otherwise(F.lit("unknown_names")))
+    return drops.select("drop_id", "file_name", "header", reason.alias("reason"))
+
+
 def complete_stream_rows(stream_flows: DataFrame) -> DataFrame:
     """Stream rows with five readable, non-NaN features; the label may be missing."""
     feats = flows.with_features(stream_flows, keep=["drop_id", "line_no"])
@@ -159,3 +174,17 @@ SELECT * FROM sf WHERE fwd_packets IS NOT NULL AND NOT isnan(fwd_packets)
   AND flow_iat_mean IS NOT NULL AND NOT isnan(flow_iat_mean)
   AND fwd_pkt_len_mean IS NOT NULL AND NOT isnan(fwd_pkt_len_mean)
   AND bwd_pkt_len_mean IS NOT NULL AND NOT isnan(bwd_pkt_len_mean)"""
+
+_EXPECTED_NAMES_SQL = "[" + ", ".join(f"'{n.strip()}'" for n in STREAM_HEADER.split(",")) + "]"
+
+STREAM_FILE_QUARANTINE_SQL = f"""
+WITH d AS (
+  SELECT drop_id, file_name, header,
+    list_transform(string_split(header, ','), lambda n: trim(n)) AS names
+  FROM stream_drops WHERE header <> '{_STREAM_HEADER_SQL}')
+SELECT drop_id, file_name, header,
+  CASE WHEN len(names) <> 7 THEN 'wrong_width'
+       WHEN names = {_EXPECTED_NAMES_SQL} THEN 'respaced'
+       WHEN list_sort(names) = list_sort({_EXPECTED_NAMES_SQL}) THEN 'reordered'
+       ELSE 'unknown_names' END AS reason
+FROM d"""
