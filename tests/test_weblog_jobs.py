@@ -23,6 +23,7 @@ CASES = [
     ("web_feature_pairs", weblog.web_feature_pairs, weblog.WEB_FEATURE_PAIRS_SQL),
     ("standardize_web_features", weblog.standardize_web_features, weblog.STANDARDIZE_WEB_FEATURES_SQL),
     ("load_access_log_table", weblog.load_access_log_table, weblog.LOAD_ACCESS_LOG_TABLE_SQL),
+    ("failing_requests_by_agent", weblog.failing_requests_by_agent, weblog.FAILING_REQUESTS_BY_AGENT_SQL),
 ]
 
 

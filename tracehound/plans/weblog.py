@@ -61,6 +61,16 @@ def status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.share_breakdown(reqs, "status", "requests")
 
 
+def failing_requests_by_agent(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
+    """User agents ranked by failing requests, with how many addresses sent them:
+    scripted scanners show many failures from few addresses and an unusual agent."""
+    failing = _failing(spark, tables_dir, ["line_id", "ip", "status", "user_agent"])
+    ranked = (failing.groupBy("user_agent")
+                     .agg(F.count(F.lit(1)).alias("failing"), F.count_distinct("ip").alias("clients"))
+                     .orderBy(F.col("failing").desc(), F.col("user_agent").asc()))
+    return ranked.limit(k) if k is not None else ranked
+
+
 def failing_request_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing requests per UTC minute over their whole span, quiet minutes as 0."""
     failing = _failing(spark, tables_dir, ["line_id", "ts", "status"])
@@ -339,3 +349,7 @@ DISTINCT_CLIENTS_APPROX_SQL = ACCESS_LINES_SQL_CTE + """
 SELECT count(DISTINCT ip) AS clients_est,
   count(DISTINCT ip) FILTER (WHERE status >= 400) AS failing_clients_est
 FROM reqs"""
+
+FAILING_REQUESTS_BY_AGENT_SQL = ACCESS_LINES_SQL_CTE + """
+SELECT user_agent, count(*) AS failing, count(DISTINCT ip) AS clients
+FROM reqs WHERE status >= 400 GROUP BY user_agent"""
