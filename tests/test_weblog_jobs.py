@@ -24,6 +24,7 @@ CASES = [
     ("standardize_web_features", weblog.standardize_web_features, weblog.STANDARDIZE_WEB_FEATURES_SQL),
     ("load_access_log_table", weblog.load_access_log_table, weblog.LOAD_ACCESS_LOG_TABLE_SQL),
     ("failing_requests_by_agent", weblog.failing_requests_by_agent, weblog.FAILING_REQUESTS_BY_AGENT_SQL),
+    ("request_rate_spikes", weblog.request_rate_spikes, weblog.REQUEST_RATE_SPIKES_SQL),
 ]
 
 

@@ -71,6 +71,28 @@ def failing_requests_by_agent(spark: SparkSession, tables_dir: str, k: int | Non
     return ranked.limit(k) if k is not None else ranked
 
 
+def request_rate_spikes(spark: SparkSession, tables_dir: str, factor: float = 3.0,
+                        min_requests: int = 5) -> DataFrame:
+    """Minutes in which an address sent at least ``factor`` times its median per-minute
+    rate (over the minutes it was active) and at least ``min_requests`` requests: bursts
+    that a per-request forest does not see. Relative to its own median, so a client that
+    is always busy still shows its bursts.
+
+    Requests are counted per (address, minute) with partial aggregation; the median runs
+    per address over its active minutes, a group bounded by the time span, not by the
+    address's request count.
+    """
+    reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "ts"])
+    minute = F.timestamp_seconds(F.floor(F.unix_seconds("ts") / 60) * 60)
+    per_minute = reqs.groupBy("ip", minute.alias("minute")).agg(F.count(F.lit(1)).alias("requests"))
+    medians = per_minute.groupBy("ip").agg(F.median("requests").alias("median_rate"))
+    return (per_minute.join(medians, "ip")
+                      .where((F.col("requests") >= F.lit(factor) * F.col("median_rate"))
+                             & (F.col("requests") >= min_requests))
+                      .select("ip", "minute", "requests", "median_rate",
+                              (F.col("requests") / F.col("median_rate")).alias("ratio")))
+
+
 def failing_request_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Failing requests per UTC minute over their whole span, quiet minutes as 0."""
     failing = _failing(spark, tables_dir, ["line_id", "ts", "status"])
@@ -353,3 +375,10 @@ FROM reqs"""
 FAILING_REQUESTS_BY_AGENT_SQL = ACCESS_LINES_SQL_CTE + """
 SELECT user_agent, count(*) AS failing, count(DISTINCT ip) AS clients
 FROM reqs WHERE status >= 400 GROUP BY user_agent"""
+
+REQUEST_RATE_SPIKES_SQL = ACCESS_LINES_SQL_CTE + """
+, pm AS (SELECT ip, date_trunc('minute', ts) AS minute, count(*) AS requests FROM reqs GROUP BY 1, 2)
+, md AS (SELECT ip, median(requests) AS median_rate FROM pm GROUP BY ip)
+SELECT ip, minute, requests, median_rate, requests / median_rate AS ratio
+FROM pm JOIN md USING (ip)
+WHERE requests >= 3 * median_rate AND requests >= 5"""
