@@ -5,11 +5,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tracehound.operators import detect, reports, weblog
-from tracehound.operators.isolation import IsolationForest
+from tracehound.operators import flows as flow_ops
+from tracehound.operators.grouped_isolation import GroupedIsolationForest
+from tracehound.operators.isolation import IsolationForest, anomaly_label
 from tracehound.operators.skew import join_file_table
+from tracehound.plans.uploads import parseable_files
 from tracehound.session import checkpoint_dir, reliable_checkpoint, work_path
+from tracehound.sources import uploads as upload_routing
 from tracehound.sources.tables import read_spread, read_table
 
 SCAN_WEB_COLUMNS = ["line_id", "ip", "ts", "method", "url", "status", "size", "user_agent",
@@ -138,7 +143,6 @@ def export_evidence(rows: DataFrame, source: str, out_dir: str) -> DataFrame:
 
 
 def _report_order():
-    from pyspark.sql.window import Window
     # The report holds three lines in one file, so this window sees three rows.
     return Window.orderBy("_i")
 
@@ -165,7 +169,6 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
     """Anomalous requests per web file, each file scanned on its own (its own ip_count,
     standardization and forest). Scores depend on (ip_count, error_flag) only, so each
     file's distinct pairs are scored and weighted by their request counts."""
-    from tracehound.operators.isolation import anomaly_label
     reqs = reliable_checkpoint(weblog.requests(lines, ["line_id", "file_id", "ip", "status"]))
     per_ip = reqs.groupBy("file_id", "ip").agg(
         F.count(F.lit(1)).alias("c"),
@@ -203,8 +206,6 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
 
 def _file_flow_threats(rows: DataFrame, forest) -> DataFrame:
     """Anomalous flows per flow file, each file scanned on its own."""
-    from tracehound.operators import flows as flow_ops
-    from tracehound.operators.isolation import anomaly_label
     feats = flow_ops.FOREST_FEATURES
     filled = flow_ops.zero_filled(rows, keep=["row_id", "file_id"])
     aggs = []
@@ -226,9 +227,6 @@ def _file_flow_threats(rows: DataFrame, forest) -> DataFrame:
 def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded file scanned on its own, as one dashboard upload: mode,
     acceptance, threat count and verdict (NULL for rejected files)."""
-    from tracehound.operators.grouped_isolation import GroupedIsolationForest
-    from tracehound.plans.uploads import parseable_files
-    from tracehound.sources import uploads as upload_routing
     checkpoint_dir(spark)
     files = read_table(spark, tables_dir, "capture_files")
     lines = read_spread(spark, tables_dir, "access_lines")

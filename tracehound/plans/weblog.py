@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tracehound.operators import reports, scaling, weblog
 from tracehound.operators.skew import join_file_table
+from tracehound.operators.sketches import distinct_estimates, heavy_hitters
 from tracehound.session import work_path
 from tracehound.sources.tables import read_spread, read_table
 
@@ -348,7 +349,6 @@ LOAD_ACCESS_LOG_TABLE_SQL = PARSE_LOG_TIME_SQL
 
 def failing_ip_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Addresses sending more than 1 % of failing requests, found in bounded memory."""
-    from tracehound.operators.sketches import heavy_hitters
     failing = _failing(spark, tables_dir, ["line_id", "ip", "status"])
     return heavy_hitters(failing, "ip", support=0.01).select(
         "ip", F.col("est").cast("bigint").alias("failing_est"))
@@ -356,7 +356,6 @@ def failing_ip_heavy_hitters(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_clients_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct client addresses, overall and among failing requests."""
-    from tracehound.operators.sketches import distinct_estimates
     # A line delivered twice carries the same address, so distinct counts need no
     # de-duplication of lines: the timed rows are sketched straight from the scan stage.
     timed = weblog.parsed_lines(_lines(spark, tables_dir)).where(

@@ -8,6 +8,8 @@ stored lines. Lines break at LF, CR or CRLF.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,5 +34,4 @@ def read_log_lines(spark: SparkSession, path: str | list[str], root: str | None
 
 
 def _common_parent(paths: list[str]) -> str:
-    import os
     return os.path.commonpath([p.rstrip("/") for p in paths])
