@@ -67,3 +67,14 @@ def reliable_checkpoint(df):
     local session has none): cuts lineage and survives the loss of executors."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df, name: str):
+    """``df`` written once as Parquet below the shared checkpoint folder and read back.
+
+    Cuts lineage like a checkpoint, but stays columnar: later reads fetch only the columns
+    they use, and joins on it shuffle both sides, so hot keys can be split at run time.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
