@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,12 +38,24 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(PLAIN_WORDS).split()
 
 
+def text_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows and their texts in UTF-8 (null: empty), in parts of about PART_BYTES or one longer text."""
+    for batch in batches:
+        column = batch.column("text").cast(pa.large_binary())
+        ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PART_BYTES)))
+            yield batch.slice(at, to - at), [t or b"" for t in column.slice(at, to - at).to_pylist()]
+            at = to
+
+
 def scan_texts(documents: DataFrame, scan: Callable[[list[bytes]], list], fields: str, keep: list[str]) -> DataFrame:
     """The columns ``keep`` of ``documents`` and what ``scan`` makes of their texts.
 
     ``scan`` gets the UTF-8 texts of some rows (null: empty) and returns one sequence of
-    values for each of ``fields``. Texts reach it in parts of about 8 MB, or a single longer
-    text, so memory does not depend on the number of rows in an Arrow batch.
+    values for each of ``fields``. Texts reach it in bounded parts, whatever the number of
+    rows in an Arrow batch.
     """
     rows = documents.select(*keep, *([] if "text" in keep else ["text"]))
     added = StructType.fromDDL(fields)
@@ -51,19 +63,11 @@ def scan_texts(documents: DataFrame, scan: Callable[[list[bytes]], list], fields
     types = [to_arrow_type(f.dataType) for f in added]
 
     def run(batches):
-        for batch in batches:
-            all_texts = batch.column("text").cast(pa.large_binary())
-            ends = np.cumsum(pc.binary_length(all_texts).fill_null(0).to_numpy(zero_copy_only=False))
-            at = 0
-            while at < batch.num_rows:
-                before = ends[at - 1] if at else 0
-                to = max(at + 1, int(np.searchsorted(ends, before + PART_BYTES)))
-                part = batch.slice(at, to - at)
-                made = scan([t or b"" for t in all_texts.slice(at, to - at).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(c) for c in keep] + [pa.array(v, t) for v, t in zip(made, types, strict=True)],
-                    names=schema.names)
-                at = to
+        for part, texts in text_parts(batches):
+            made = scan(texts)
+            yield pa.RecordBatch.from_arrays(
+                [part.column(c) for c in keep] + [pa.array(v, t) for v, t in zip(made, types, strict=True)],
+                names=schema.names)
 
     return rows.mapInArrow(run, schema)
 
