@@ -40,7 +40,7 @@ def first_of_equals(rows: DataFrame, digest: str, prefer: list[Column]) -> DataF
     sketches = (kept.groupBy(F.floor(F.spark_partition_id() / 64).alias("part"))
                 .agg(F.expr(f"approx_top_k_accumulate({digest}, {COUNTERS})").alias("sketch")))
     # Grouped by a constant, as a task without sketches would otherwise send an unreadable one.
-    suspects = (sketches.groupBy(F.lit(0)).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {COUNTERS}), {FREQUENT})")
+    suspects = (sketches.groupBy(F.lit("all")).agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {COUNTERS}), {FREQUENT})")
                              .alias("top"))
                 .select(F.explode("top.item").alias(digest)))
 
