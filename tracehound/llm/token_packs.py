@@ -14,6 +14,7 @@ import hashlib
 import os
 import re
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +112,12 @@ class WordEncoder:
             yield from (ids[4 * a:4 * b] for a, b in zip([0, *ends], ends))
 
 
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The process' encoder: a worker's later tasks go on with the words it has met."""
+    return WordEncoder(definition)
+
+
 def trained_dictionary(documents: DataFrame, definition: str) -> bytes:
     """A zstandard dictionary for the id arrays of short documents of this corpus."""
     texts = hashed_sample(documents, "doc_id", TRAINED_ON).where("length(text) BETWEEN 1 AND 20000").limit(2 * TRAINED_ON)
@@ -144,7 +151,7 @@ def write_token_packs(documents: DataFrame, path: str, tokenizer_file: str, end_
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = WordEncoder(shared.value[0])
+        encoder = encoder_of(shared.value[0])
         squeeze = zstandard.ZstdCompressor(level=3, dict_data=dictionary_of(shared.value[1]), write_content_size=True)
         part, packs, start = TaskContext.get().partitionId(), 0, 0
         for batch in batches:

@@ -8,6 +8,9 @@ BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, *range(0x09, 0x0E)]] = True
 
 
+CHUNK_BYTES = 1 << 18
+
+
 class Powers:
     """Powers of an odd number modulo 2**64 and of its inverse, for hashes of any stretch."""
 
@@ -44,7 +47,13 @@ class WordHashes:
         edge = np.diff(np.r_[True, blank, True].astype(np.int8))
         start, end = np.flatnonzero(edge == -1), np.flatnonzero(edge == 1)
         self.data, self.start, self.end = data, start, end
-        self.words = self.bytes.stretches(data.astype(np.uint64) + np.uint64(1), start, end)
+        self.words = np.empty(len(start), dtype=np.uint64)
+        at = 0
+        while at < len(start):  # some words at a time: powers and sums take many times the text's bytes
+            to = max(at + 1, int(np.searchsorted(end, start[at] + CHUNK_BYTES)))
+            values = data[start[at]:end[to - 1]].astype(np.uint64) + np.uint64(1)
+            self.words[at:to] = self.bytes.stretches(values, start[at:to] - start[at], end[at:to] - start[at])
+            at = to
         starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
         self.count = np.diff(np.searchsorted(start, starts))
         self.text = np.repeat(np.arange(len(texts)), self.count)
