@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +31,30 @@ GROUP_BYTES = 32 << 20
 
 #: Where a hash occurs: a document (its id and, as ids may repeat, its text's hash) and a word.
 ANCHORS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u4")])
-WINDOWS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u8"), ("check", "<u4")])
+WINDOWS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u8"), ("check", "<u2")])
 SPOTS = "group int, known boolean, spots binary"
 PLACES = "doc_id long, key int, places array<int>"
 
 
+def packed(spots: np.ndarray) -> bytes:
+    """Spots on their way to another task, a third to half the size: by column, places as steps."""
+    columns = [np.diff(spots[n], prepend=spots[n].dtype.type(0)) if n in ("doc", "place") else spots[n]
+               for n in spots.dtype.names]
+    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(spots), -1).T.tobytes() for c in columns]
+    return zstandard.compress(b"".join(planes), 1)
+
+
+def unpacked(data: bytes, kind: np.dtype) -> np.ndarray:
+    data = np.frombuffer(zstandard.decompress(data), dtype=np.uint8)
+    spots, at = np.empty(len(data) // kind.itemsize, dtype=kind), 0
+    for name in kind.names:
+        size = kind[name].itemsize * len(spots)
+        column = np.ascontiguousarray(data[at:at + size].reshape(-1, len(spots)).T).view(kind[name]).ravel()
+        spots[name] = np.cumsum(column, dtype=kind[name]) if name in ("doc", "place") else column
+        at += size
+    return spots
+
+
 def compare(spots: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray]:
     """Which spots repeat another (with ``earlier``: an earlier one), and the first of each hash.
 
@@ -70,15 +90,14 @@ def spread(spots: np.ndarray, groups: int, earlier: bool) -> pa.RecordBatch:
     own = [int(known["doc"][0]) % groups] if len(known) else []
     return pa.RecordBatch.from_arrays([
         pa.array(own + names, pa.int32()), pa.array([True] * len(own) + [False] * len(names)),
-        pa.array([x.tobytes() for x in ([known] if own else []) + parts], pa.binary())], names=["group", "known", "spots"])
+        pa.array([packed(x) for x in ([known] if own else []) + parts], pa.binary())], names=["group", "known", "spots"])
 
 
 def meet(spots: DataFrame, kind: np.dtype, earlier: bool) -> DataFrame:
     """``doc_id, key, places``: the repeated places, in one or more rows for each document."""
     def join(table: pa.Table) -> pa.Table:
         rows = table.select(["known", "spots"]).to_pylist()
-        known, open_ = (np.concatenate([np.empty(0, kind), *(np.frombuffer(r["spots"], dtype=kind)
-                                                             for r in rows if r["known"] == k)]) for k in (True, False))
+        known, open_ = (np.concatenate([np.empty(0, kind), *(unpacked(r["spots"], kind) for r in rows if r["known"] == k)]) for k in (True, False))
         found = np.concatenate([known, open_[compare(open_, earlier)[0]]])
         found = found[np.lexsort([found["key"], found["doc"]])]
         start = np.flatnonzero(np.r_[True, (np.diff(found["doc"]) != 0) | (np.diff(found["key"]) != 0)][:len(found)])
@@ -120,7 +139,7 @@ def windows_of(groups: int):
             np.add.at(edge, (first[text] + high)[low < high], -1)
             word = np.flatnonzero(np.cumsum(edge)[:-1] > 0)
             spots = spots_at(part, hashes, word, WINDOWS, hashes.window(word, WINDOW))
-            spots["check"] = hashes.check(word, WINDOW)
+            spots["check"] = hashes.check(word, WINDOW).astype(WINDOWS["check"])
             yield spread(spots, groups, earlier=True)
     return run
 
