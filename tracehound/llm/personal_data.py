@@ -173,6 +173,22 @@ def beliefs(words: np.ndarray, text: np.ndarray, tables: tuple, rounds: int = 20
     return np.exp(total - np.logaddexp.reduce(total, axis=1)[:, None])
 
 
+def joined(words: np.ndarray, text: np.ndarray, kind: np.ndarray, new: np.ndarray) -> Iterator[tuple[int, tuple]]:
+    """The text and span of each run of neighbouring new words of one kind.
+
+    A run needs a word that can name someone; a few digits alone are no personal data.
+    """
+    at = np.flatnonzero(new)
+    begins = np.ones(len(at), dtype=bool)
+    begins[1:] = ((np.diff(at) > 1) | (np.diff(text[at]) != 0) | (np.diff(kind[at]) != 0)
+                  | (words["start"][at[1:]] - words["end"][at[:-1]] > 3))
+    first = np.flatnonzero(begins)
+    last = np.r_[first[1:], len(at)][:len(first)] - 1
+    for a, b in zip(first.tolist(), last.tolist()):
+        if words["same"][at[a:b + 1]].any():
+            yield int(text[at[a]]), (int(words["start"][at[a]]), int(kind[at[a]]), int(words["end"][at[b]]))
+
+
 def personal_data(documents: DataFrame, keep: list[str]) -> DataFrame:
     """The columns ``keep``, ``base`` (the patterns' finds) and ``added`` (the field's).
 
@@ -196,12 +212,8 @@ def personal_data(documents: DataFrame, keep: list[str]) -> DataFrame:
             kind = chance[:, 1:].argmax(axis=1)
             new = (words["label"] == 0) & (chance[np.arange(len(words)), kind + 1] >= SURE)
             added: list[list] = [[] for _ in range(batch.num_rows)]
-            for i in np.flatnonzero(new).tolist():
-                spans, start, end = added[text[i]], int(words["start"][i]), int(words["end"][i])
-                if spans and new[i - 1] and spans[-1][1] == kind[i] and start - spans[-1][2] <= 3:
-                    spans[-1] = (spans[-1][0], int(kind[i]), end)  # goes on in the next word
-                else:
-                    spans.append((start, int(kind[i]), end))
+            for i, span in joined(words, text, kind, new):
+                added[i].append(span)
             names = [*keep, "base"]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in names], pa.array(added, batch.schema.field("base").type)], names=[*names, "added"])

@@ -95,6 +95,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     sample = stored(scan_texts(documents.join(F.broadcast(chosen), "doc_id"), distinct_words, "words array<binary>",
                                ["toxic", "least"]), "toxicity-sample")
     sizes = sample.agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("least")).alias("u")).first()
+    if not sizes.p:
+        return ToxicityModel({}, -20.0)
     # Words whose share among toxic texts differs most surely from that among the others.
     p, u = F.col("p") / sizes.p, F.col("u") / max(sizes.u, 1)
     words = (sample.select("toxic", "least", F.explode("words").alias("word")).groupBy("word")
