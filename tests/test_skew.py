@@ -54,7 +54,7 @@ def test_file_table_join_both_ways(spark):
     expected = sorted(tuple(r) for r in rows.join(files, "file_id", "left_semi").collect())
     small = sorted(tuple(r) for r in join_file_table(rows, files, "file_id", "left_semi").collect())
     salted = sorted(tuple(r) for r in join_file_table(rows, files, "file_id", "left_semi",
-                                                       max_broadcast_rows=1, salts=8).collect())
+                                                       salts=8).collect())
     assert small == expected == salted
-    inner = join_file_table(rows, files, "file_id", max_broadcast_rows=1, salts=8)
+    inner = join_file_table(rows, files, "file_id", salts=8)
     assert inner.columns == ["file_id", "row_id", "tag"] and inner.count() == len(expected)

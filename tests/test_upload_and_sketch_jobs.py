@@ -48,14 +48,14 @@ def test_heavy_hitters_bounds(spark):
     df = spark.createDataFrame(rows, "ip string").repartition(7)
     n = len(rows)
     exact = Counter(r[0] for r in rows)
-    got = {r.ip: r.est for r in heavy_hitters(df, "ip", support=0.01, k=50).collect()}
+    got = {r.ip: r.est for r in heavy_hitters(df, "ip", support=0.01, counters=4000).collect()}
     for key, count in exact.items():
         if count > 0.01 * n:
             assert key in got
         if count < 0.005 * n:
             assert key not in got
     for key, est in got.items():
-        assert exact[key] - n / 51 <= est <= exact[key]
+        assert abs(est - exact[key]) <= 0.001 * n
 
 
 def test_failing_heavy_hitters_on_tables(spark, data_dir):

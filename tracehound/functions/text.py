@@ -26,4 +26,4 @@ def line_encoding(raw: Column) -> Column:
 
 def strip_blanks(text: Column) -> Column:
     """Remove leading and trailing ASCII blanks."""
-    return F.regexp_replace(text, f"^[{BLANK_CLASS}]+|[{BLANK_CLASS}]+$", "")
+    return F.btrim(text, F.lit(" \t\n\x0b\f\r"))

@@ -28,7 +28,9 @@ def with_features(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Read the five classifier features as doubles (NULL when unreadable) and the label."""
     cols = [F.col(c) for c in (keep or [])]
     feats = [parse_double(F.col(raw)).alias(name) for name, raw in CLASSIFIER_FEATURES.items()]
-    return rows.select(*cols, *feats, F.col("label").alias("label_name"))
+    # Through a generator, so that filters on the features do not parse them again.
+    return rows.select(*cols, F.col("label").alias("label_name"), F.inline(F.array(F.struct(*feats)))).select(
+        *(keep or []), *CLASSIFIER_FEATURES, "label_name")
 
 
 def complete(df: DataFrame, features: list[str] | None = None, need_label: bool = True) -> DataFrame:
@@ -61,7 +63,7 @@ def zero_filled(rows: DataFrame, keep: list[str] | None = None) -> DataFrame:
     cols = [F.col(c) for c in (keep or [])]
     feats = [finite_or_zero(parse_double(F.col(CLASSIFIER_FEATURES[f]))).alias(f)
              for f in FOREST_FEATURES]
-    return rows.select(*cols, *feats)
+    return rows.select(*cols, F.inline(F.array(F.struct(*feats))))
 
 
 def normalize_headers(df: DataFrame) -> DataFrame:

@@ -109,8 +109,10 @@ def histogram(df: DataFrame, value_col: str, count_name: str) -> DataFrame:
     idx = F.least(F.greatest(idx, F.lit(0)), F.lit(last))
     binned = df.groupBy(idx.alias("b")).agg(F.count(F.lit(1)).alias(count_name))
     bin_start = F.lit(start) + F.col("b") * F.lit(step)
-    return binned.select(F.round(bin_start, 12).alias("bin_start"),
-                         F.round(bin_start + F.lit(step), 12).alias("bin_end"),
+    # Edges keep three digits beyond the step's first, however small the step is.
+    digits = max(12, 3 - math.floor(math.log10(step)))
+    return binned.select(F.round(bin_start, digits).alias("bin_start"),
+                         F.round(bin_start + F.lit(step), digits).alias("bin_end"),
                          F.col(count_name).cast("bigint").alias(count_name))
 
 

@@ -1,72 +1,32 @@
-"""Bounded-memory summaries merged with ordinary Spark aggregates.
-
-heavy_hitters: Misra-Gries counters (Agarwal et al., "Mergeable Summaries", 2012). Each
-  task keeps at most k counters; a batch's exact counts are merged in and the (k+1)-th
-  largest count is subtracted. Summed over tasks, every estimate lies in
-  [true - N/(k+1), true].
-distinct_estimates: HyperLogLog sketches (Flajolet et al., 2007) per task, with an
-  exact recount when the estimate is small.
-"""
+"""Bounded-memory summaries by Spark's built-in sketches, each in one pass."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def misra_gries_partials(df: DataFrame, key: str, k: int) -> DataFrame:
-    """Per task: at most k (key, est) counters plus one (NULL, n) row with its row count."""
-
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            batch = pdf[key].value_counts()
-            merged = counters.add(batch, fill_value=0).astype("int64") if len(counters) else batch
-            if len(merged) > k:
-                cut = merged.nlargest(k + 1).iloc[-1]
-                merged = merged[merged > cut] - cut
-            counters = merged
-        out = pd.DataFrame({key: counters.index.astype(object), "est": counters.to_numpy(dtype="int64"),
-                            "n": np.zeros(len(counters), dtype="int64")})
-        yield pd.concat([out, pd.DataFrame({key: [None], "est": [0], "n": [total]})], ignore_index=True)
-
-    return df.select(F.col(key).cast("string").alias(key)).mapInPandas(
-        summarize, f"{key} string, est long, n long")
+def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, counters: int = 10_000) -> DataFrame:
+    """``key, est``: keys whose share of rows may exceed ``support``.
 
-
-def heavy_hitters(df: DataFrame, key: str, support: float = 0.01, k: int = 2000) -> DataFrame:
-    """Keys whose share of rows may exceed ``support``: every key above it is returned,
-    none below support / 2, with estimates within N/(k+1) below the true counts."""
-    partials = misra_gries_partials(df, key, k).persist()
-    n = partials.agg(F.sum("n")).first()[0] or 0
-    summed = partials.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("est").alias("est"))
-    # Reporting threshold halfway between support / 2 and support minus the error bound.
-    threshold = 0.75 * support * n
-    result = summed.where(F.col("est") > F.lit(threshold))
-    partials.unpersist()
-    return result
+    Every key above it is returned and none below ``support / 2``. Estimates are within
+    about 4 / ``counters`` of all rows.
+    """
+    most = int(2 / support)
+    # A constant group keeps tasks without rows from sending empty sketches.
+    top = df.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k(CAST(`{key}` AS STRING), {most}, {counters})").alias("top"), F.count(F.lit(1)).alias("n"))
+    return (top.select("n", F.inline("top"))
+               .where(F.col("count") > 0.75 * support * F.col("n"))
+               .select(F.col("item").alias(key), F.col("count").alias("est")))
 
 
-def distinct_estimates(df: DataFrame, values: dict[str, F.Column], lg_config_k: int = 14,
-                       exact_below: int = 10_000) -> dict[str, int]:
-    """Distinct-value counts of several columns in bounded memory.
+def distinct_estimates(df: DataFrame, values: dict[str, F.Column], lg_entries: int = 14) -> dict[str, int]:
+    """Distinct-value counts of several columns, NULLs ignored.
 
-    A HyperLogLog sketch per column (Spark's ``hll_sketch_agg``; 2^14 registers give a
-    relative standard error of about 0.8 %) is built per task and merged once; NULLs
-    are ignored. Counts it estimates below ``exact_below`` are recounted exactly: their
-    distinct sets are small, so the exact pass is cheap, and any true count under
-    1,000 is reported exactly.
+    Theta sketches of 2 ** ``lg_entries`` entries are exact up to about that many values
+    and within about 1 % beyond.
     """
-    sketches = [F.hll_sketch_estimate(F.hll_sketch_agg(c.cast("string"), lg_config_k)).alias(n)
-                for n, c in values.items()]
-    approx = df.agg(*sketches).first()
-    result = {n: int(approx[n] or 0) for n in values}
-    small = [n for n in values if result[n] < exact_below]
-    if small:
-        exact = df.agg(*[F.count_distinct(values[n]).alias(n) for n in small]).first()
-        result.update({n: int(exact[n]) for n in small})
-    return result
+    found = df.agg(*[F.theta_sketch_estimate(F.theta_sketch_agg(c.cast("string"), lg_entries)).alias(n)
+                     for n, c in values.items()]).first()
+    return {n: int(found[n] or 0) for n in values}

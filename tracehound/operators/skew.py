@@ -34,18 +34,15 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, count_col: str,
 
 
 def join_file_table(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner",
-                    max_broadcast_rows: int = 2_000_000, salts: int = 64) -> DataFrame:
+                    salts: int = 64) -> DataFrame:
     """Join many rows to a table with one row per file (or other coarse key).
 
     All rows of one file would meet in one task in a shuffle join, and one file may hold
-    a large share of the rows. The table is broadcast when its counted size is at most
-    ``max_broadcast_rows``; beyond that, each row gets one of ``salts`` salts from a hash
-    of its values and the table is replicated once per salt, so a file's rows spread
-    over ``salts`` tasks.
+    a large share of the rows. Each row therefore gets one of ``salts`` salts from a hash
+    of its values and the table is replicated once per salt, so a file's rows spread over
+    ``salts`` tasks. Spark broadcasts the table where its bytes allow.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if table.count() <= max_broadcast_rows:
-        return rows.join(F.broadcast(table), keys, how)
     salted_rows = rows.withColumn(
         "_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(salts)))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -89,8 +89,8 @@ def parse_fields(decoded: DataFrame) -> DataFrame:
     return (df.withColumn("matched", matched)
               .withColumns(fields)
               .withColumn("status", status_text.cast("int"))
-              .withColumn("size", F.when(size_text.rlike("^[0-9]+$"), size_text.try_cast("bigint"))
-                          .otherwise(F.lit(0).cast("bigint")))
+              .withColumn("size", F.coalesce(F.when(size_text.rlike("^[0-9]+$"), size_text.try_cast("bigint")),
+                                             F.lit(0).cast("bigint")))
               .drop("_parts"))
 
 

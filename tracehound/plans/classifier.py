@@ -98,8 +98,11 @@ def stream_complete_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def score_flows_batch(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Score complete rows of accepted stream files with the saved classifier in one batch."""
-    path, _ = trained_model(spark, tables_dir, model_dir)
+    """Score complete rows of accepted stream files in one batch.
+
+    ``model_dir`` names a saved classifier, which is only read; without it one is trained.
+    """
+    path = model_dir or trained_model(spark, tables_dir)[0]
     model = classifier.load_model(path)
     scored = classifier.classify(model, stream_complete_flows(spark, tables_dir))
     return scored.select("drop_id", "line_no", "prediction",

@@ -3,7 +3,7 @@ of both scans, their reports, verdicts and evidence exports."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -15,7 +15,7 @@ from tracehound.operators.skew import join_file_table
 from tracehound.plans.uploads import parseable_files
 from tracehound.session import checkpoint_dir, reliable_checkpoint, work_path
 from tracehound.sources import uploads as upload_routing
-from tracehound.sources.tables import read_spread, read_table
+from tracehound.sources.tables import LOSSLESS_CSV, read_spread, read_table
 
 SCAN_WEB_COLUMNS = ["line_id", "ip", "ts", "method", "url", "status", "size", "user_agent",
                     "ip_count", "error_flag", "anomaly_score"]
@@ -124,13 +124,13 @@ def export_evidence(rows: DataFrame, source: str, out_dir: str) -> DataFrame:
     both. Returns the report lines as (line, text).
 
     The CSV is a Spark CSV dataset (one header line per part file), so no single task
-    has to hold every row. The report count is read back from the written CSV.
+    has to hold every row; read it with ``LOSSLESS_CSV``. The rows are counted as they are written.
     """
     csv_path, report_path = f"{out_dir}/anomalies_{source}", f"{out_dir}/security_report"
-    rows.write.mode("overwrite").option("header", True).csv(csv_path)
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("n")).write.mode("overwrite").options(**LOSSLESS_CSV).csv(csv_path)
     spark = rows.sparkSession
-    written = spark.read.option("header", True).csv(csv_path)
-    report = written.agg(F.count(F.lit(1)).alias("n")).select(F.explode(F.array(
+    report = spark.range(1).select(F.lit(written.get["n"]).alias("n")).select(F.explode(F.array(
         F.struct(F.lit(1).alias("line"), F.lit("AI Analysis Report").alias("text")),
         F.struct(F.lit(2).alias("line"), F.lit(f"Target: {source}").alias("text")),
         F.struct(F.lit(3).alias("line"), F.concat(F.lit("Threats: "), F.col("n").cast("string")).alias("text")),

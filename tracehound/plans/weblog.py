@@ -200,7 +200,8 @@ def write_parsed_lines(parsed: DataFrame, out_dir: str, accepted_files: DataFram
     reqs = timed_requests(parsed)
     if accepted_files is not None:
         reqs = join_file_table(reqs, accepted_files, "file_id", "left_semi").select(*weblog.TIMED_COLUMNS)
-    (reqs.withColumn("day", day).write.mode("overwrite").partitionBy("day")
+    # Days are gathered first (large ones in several tasks), else every task writes every day.
+    (reqs.withColumn("day", day).hint("rebalance", F.col("day")).write.mode("overwrite").partitionBy("day")
          .parquet(requests_path))
     rejected_lines(parsed).write.mode("overwrite").parquet(quarantine_path)
     return {"requests": requests_path, "quarantine": quarantine_path}

@@ -63,19 +63,20 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     headers = reliable_checkpoint(headers)
     # Only summaries reach the driver: a few clashing files, the distinct names, the widest header.
     lowered = F.transform("names", lambda n: F.lower(n))
-    clashing = [r.file_name for r in headers.where(F.size(F.array_distinct(lowered)) != F.size("names"))
-                .select("file_name").limit(20).collect()]
-    if clashing:
-        raise HeaderClashError(f"header names clash after stripping in: {sorted(clashing)}")
-    names = sorted(r.name for r in headers.select(F.explode("names").alias("name")).distinct().collect()
-                   if r.name)
+    clashing = headers.where(F.size(F.array_distinct(lowered)) != F.size("names")).select("file_name")
+    if n := clashing.count():
+        some = [r.file_name for r in clashing.orderBy("file_name").limit(20).collect()]
+        raise HeaderClashError(f"header names clash after stripping in {n} files, the first being: {some}")
+    # Files may spell a name in different case; the first spelling names the column.
+    names = sorted(r.name for r in headers.select(F.explode("names").alias("name")).where("name != ''")
+                   .groupBy(F.lower("name")).agg(F.min("name").alias("name")).collect())
     width = headers.agg(F.max(F.size("names"))).first()[0] or 1
     data = lines.where(F.col("idx") >= 1).select(
         "file_name", F.col("idx").alias("line_no"), _split_csv(F.col("value"), width).alias("fields"))
     bound = join_file_table(data, headers, "file_name")
     picked = []
     for n in names:
-        pos = F.array_position(F.col("names"), F.lit(n)).cast("int")
+        pos = F.array_position(F.transform("names", lambda x: F.lower(x)), F.lit(n.lower())).cast("int")
         picked.append(F.when(pos > 0, F.try_element_at(F.col("fields"), pos)).alias(n))
     return bound.select("file_name", "line_no", *picked)
 
@@ -83,9 +84,10 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
 def read_flow_csv(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
     """Flow CSV files as text columns under our names; absent columns are NULL."""
     raw = read_csv_by_header(spark, path, root)
+    present = {c.lower() for c in raw.columns}
     cols = []
     for target in FLOW_COLUMNS:
-        sources = [F.col(f"`{n}`") for n, t in FLOW_HEADER_NAMES.items() if t == target and n in raw.columns]
+        sources = [F.col(f"`{n}`") for n, t in FLOW_HEADER_NAMES.items() if t == target and n.lower() in present]
         value = F.coalesce(*sources) if len(sources) > 1 else (sources[0] if sources else F.lit(None).cast("string"))
         cols.append(value.alias(target))
     return raw.select("file_name", "line_no", *cols)

@@ -4,6 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: CSV that reads back as it was written: outer blanks, quotes, line breaks, and empty text
+#: apart from NULL.
+LOSSLESS_CSV = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\\N",
+                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read ``<tables_dir>/<name>.parquet``; filters and projections push into the scan."""
