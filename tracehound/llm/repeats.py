@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from tracehound.llm.word_hashes import WordHashes, scramble
 from tracehound.llm.words import text_parts
-from tracehound.session import stored
 from tracehound.sources.tables import read_table
 
 #: Words in a window. Every difference modulo PERIOD is one of two numbers in COVER, so two
@@ -32,6 +31,7 @@ GROUP_BYTES = 32 << 20
 #: Where a hash occurs: a document (its id and, as ids may repeat, its text's hash) and a word.
 ANCHORS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u4")])
 WINDOWS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u8"), ("check", "<u2")])
+PLACED = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4")])
 SPOTS = "group int, known boolean, spots binary"
 PLACES = "doc_id long, key int, places array<int>"
 
@@ -93,20 +93,36 @@ def spread(spots: np.ndarray, groups: int, earlier: bool) -> pa.RecordBatch:
         pa.array([packed(x) for x in ([known] if own else []) + parts], pa.binary())], names=["group", "known", "spots"])
 
 
-def meet(spots: DataFrame, kind: np.dtype, earlier: bool) -> DataFrame:
-    """``doc_id, key, places``: the repeated places, in one or more rows for each document."""
+def runs(spots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The spots in order of their documents, and where each document's begin."""
+    spots = spots[np.lexsort([spots["place"], spots["key"], spots["doc"]])]
+    return spots, np.flatnonzero(np.r_[True, (np.diff(spots["doc"]) != 0) | (np.diff(spots["key"]) != 0)][:len(spots)])
+
+
+def meet(spots: DataFrame, kind: np.dtype, groups: int, earlier: bool) -> DataFrame:
+    """``doc_id, key, places``: the repeated places, one row for each document that has any.
+
+    Finds go back by groups of documents, not one by one: a document's places come from many
+    groups of hashes, and a row for each of these would outnumber the documents by far.
+    """
     def join(table: pa.Table) -> pa.Table:
         rows = table.select(["known", "spots"]).to_pylist()
         known, open_ = (np.concatenate([np.empty(0, kind), *(unpacked(r["spots"], kind) for r in rows if r["known"] == k)]) for k in (True, False))
-        found = np.concatenate([known, open_[compare(open_, earlier)[0]]])
-        found = found[np.lexsort([found["key"], found["doc"]])]
-        start = np.flatnonzero(np.r_[True, (np.diff(found["doc"]) != 0) | (np.diff(found["key"]) != 0)][:len(found)])
+        found = np.concatenate([x[[*PLACED.names]].astype(PLACED) for x in (known, open_[compare(open_, earlier)[0]])])
+        home = scramble(found["doc"].astype(np.uint64) * np.uint64(31) + found["key"].astype(np.uint64)) % np.uint64(groups)
+        order = np.lexsort([found["place"], found["key"], found["doc"], home])
+        found, home = found[order], home[order]
+        parts = np.split(found, np.flatnonzero(np.diff(home)) + 1) if len(found) else []
+        return pa.table({"home": pa.array(np.unique(home).astype(np.int32)), "found": pa.array([packed(x) for x in parts], pa.binary())})
+
+    def gather(table: pa.Table) -> pa.Table:
+        found, start = runs(np.concatenate([unpacked(x.as_py(), PLACED) for x in table.column("found")]))
         places = pa.ListArray.from_arrays(np.r_[start, len(found)].astype(np.int32), np.ascontiguousarray(found["place"]))
         return pa.table({"doc_id": np.ascontiguousarray(found["doc"][start]), "key": np.ascontiguousarray(found["key"][start]),
                          "places": places})
 
-    each = spots.groupBy("group").applyInArrow(join, PLACES)
-    return each.groupBy("doc_id", "key").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return (spots.groupBy("group").applyInArrow(join, "home int, found binary")
+            .groupBy("home").applyInArrow(gather, PLACES))
 
 
 def anchors_of(groups: int):
@@ -166,9 +182,10 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                             F.hash("text").alias("key"), "text")
     size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = int(size // GROUP_BYTES) + 1
-    anchors = meet(rows.mapInArrow(anchors_of(groups), SPOTS), ANCHORS, earlier=False)
+    anchors = meet(rows.mapInArrow(anchors_of(groups), SPOTS), ANCHORS, groups, earlier=False)
+    # Both joins deal the same columns of the texts by the same keys, so one shuffle serves both.
     near = rows.join(anchors, ["doc_id", "key"])
-    repeated = stored(meet(near.mapInArrow(windows_of(groups), SPOTS), WINDOWS, earlier=True), "repeats")
+    repeated = meet(near.mapInArrow(windows_of(groups), SPOTS), WINDOWS, groups, earlier=True)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in text_parts(batches):
@@ -188,8 +205,8 @@ def without_repeats(documents: DataFrame) -> DataFrame:
                                               pa.array(kept, pa.binary()).cast(pa.string())],
                                              names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return (rows.withColumn("id", F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")))
-            .join(repeated, ["doc_id", "key"], "left").select("id", "text", "places")
+    return (rows.join(repeated, ["doc_id", "key"], "left")
+            .select(F.when(F.col("doc_id") < 2**63 - 1, F.col("doc_id")).alias("id"), "text", "places")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 
