@@ -53,14 +53,14 @@ def read_words(hashes: WordHashes, texts: list[bytes]) -> np.ndarray:
     return (hashes.words & ~low) | (scramble(ending * np.uint64(0x9E3779B97F4A7C15)) & low)
 
 
-def to_groups(words: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The records of ``words`` for each group."""
-    group = scramble(words["word"]) % np.uint64(groups)
+def to_groups(rows: np.ndarray, keys: np.ndarray, groups: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The records of ``rows`` for each group of their keys."""
+    group = scramble(keys) % np.uint64(groups)
     order = np.argsort(group, kind="stable")
     cuts = np.flatnonzero(np.diff(group[order])) + 1
     for some in np.split(order, cuts):
         if len(some):
-            yield int(group[some[0]]), words[some]
+            yield int(group[some[0]]), rows[some]
 
 
 def add_up(words: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ def word_counts(documents: DataFrame, groups: int) -> DataFrame:
             found = np.unique(read_words(hashes, texts), return_counts=True)
             words = np.empty(len(found[0]), dtype=WORDS)
             words["word"], words["count"] = found
-            rows = list(to_groups(words, groups))
+            rows = list(to_groups(words, words["word"], groups))
             yield pa.RecordBatch.from_arrays([pa.array([g for g, _ in rows], pa.int32()),
                                               pa.array([w.tobytes() for _, w in rows], pa.binary())], names=["group", "words"])
 
@@ -295,12 +295,12 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame, grou
             rare["word"] = words[inverse[~here]]
             rare["doc"], rare["key"] = sums["doc_id"][text[~here]], sums["key"][text[~here]]
             rows = [(int(sums["key"][0]) % groups, sums.tobytes(), b"")]
-            rows += [(group, b"", some.tobytes()) for group, some in to_groups(rare, groups)]
+            rows += [(group, b"", some.tobytes()) for group, some in to_groups(rare, rare["word"], groups)]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
                                              names=["group", "sums", "rare"])
 
     def answer(texts: pa.Table, known: pa.Table) -> pa.Table:
-        """The sums as rows, and what the group's counts add for each text."""
+        """The sums, and what the group's counts add for each text, on their way to the texts' groups."""
         rare = records(texts, "rare", RARE)
         count = look_up(records(known, "words", WORDS), rare["word"])
         order = np.lexsort([rare["key"], rare["doc"]])
@@ -312,13 +312,22 @@ def score_texts(documents: DataFrame, model: ClassModel, counts: DataFrame, grou
             added["n_known"] = np.add.reduceat((count > 0).astype(np.int64), start)
             added["logs"] = np.add.reduceat(np.log10(count + SMOOTHING), start)
         every = np.concatenate([records(texts, "sums", SUMS), added])
-        return pa.table({name: np.ascontiguousarray(every[name]) for name in SUMS.names})
+        homes = list(to_groups(every, every["doc_id"].astype(np.uint64) * np.uint64(31) + every["key"].astype(np.uint64), groups))
+        return pa.table({"home": pa.array([g for g, _ in homes], pa.int32()), "sums": pa.array([x.tobytes() for _, x in homes], pa.binary())})
+
+    def total(rows: pa.Table) -> pa.Table:
+        """One row for each text, from what the groups of words sent."""
+        sums = records(rows, "sums", SUMS)
+        sums = sums[np.lexsort([sums["key"], sums["doc_id"]])]
+        start = np.flatnonzero(np.r_[True, (np.diff(sums["doc_id"]) != 0) | (np.diff(sums["key"]) != 0)][:len(sums)])
+        return pa.table({name: np.ascontiguousarray(sums[name][start]) if name in ("doc_id", "key")
+                         else np.add.reduceat(sums[name], start) for name in SUMS.names})
 
     rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.hash("text").alias("key"), "text")
     sent = rows.mapInArrow(read, "group int, sums binary, rare binary")
     sums = (sent.groupBy("group").cogroup(counts.select("group", "words").groupBy("group"))
-            .applyInArrow(answer, "doc_id long, key int, copies long, n_tokens long, n_known long, logs double, steps double")
-            .groupBy("doc_id", "key").agg(*[F.sum(c).alias(c) for c in SUMS.names[2:]]))
+            .applyInArrow(answer, "home int, sums binary").groupBy("home")
+            .applyInArrow(total, "doc_id long, key int, copies long, n_tokens long, n_known long, logs double, steps double"))
     each = sums.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     share = lambda c: F.col(c) / F.col("copies")
     return each.select(
