@@ -37,11 +37,10 @@ def web_detection(spark: SparkSession, tables_dir: str, columns: list[str] | Non
     return detect.detect_web(_requests(spark, tables_dir, cols), IsolationForest(100, 256, 42))
 
 
-def flow_detection(spark: SparkSession, tables_dir: str):
+def flow_detection(spark: SparkSession, tables_dir: str, keep: list[str] | None = None):
+    """All flows scored; ``keep`` names the raw columns carried through besides the features."""
     rows = read_spread(spark, tables_dir, "flow_rows")
-    return detect.detect_network(rows, "row_id",
-                                 keep=["file_id", "source_ip", "destination_ip", "destination_port"],
-                                 forest=IsolationForest(100, 256, 42))
+    return detect.detect_network(rows, "row_id", keep=keep, forest=IsolationForest(100, 256, 42))
 
 
 def isolation_scores_web(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,7 +63,8 @@ def scan_web_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_flow_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomalous flows."""
-    return detect.anomalies(flow_detection(spark, tables_dir).scored).select(*SCAN_FLOW_COLUMNS)
+    scored = flow_detection(spark, tables_dir, keep=["file_id", "source_ip"]).scored
+    return detect.anomalies(scored).select(*SCAN_FLOW_COLUMNS)
 
 
 def isolation_forest_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -253,7 +253,8 @@ def top_anomalous_destinations(spark: SparkSession, tables_dir: str, k: int | No
     """Destinations (address and port text) ranked by anomalous flows aimed at them:
     the network counterpart of the top attacking addresses. Flows from files without
     a destination column count under a NULL address."""
-    flagged = detect.anomalies(flow_detection(spark, tables_dir).scored)
+    scored = flow_detection(spark, tables_dir, keep=["destination_ip", "destination_port"]).scored
+    flagged = detect.anomalies(scored)
     ranked = (flagged.groupBy("destination_ip", "destination_port")
                      .agg(F.count(F.lit(1)).alias("anomalies"))
                      .orderBy(F.col("anomalies").desc(), F.col("destination_ip").asc_nulls_last(),
