@@ -36,3 +36,10 @@ def test_parse_runs_once_per_line(spark, data_dir):
     """The format regex appears in one generator, not copied into filters."""
     plan = _plan(weblog.parse_log_time(spark, f"{data_dir}/sf0.001"))
     assert plan.count("regexp_replace") == 1, plan
+
+
+def test_lines_are_parsed_before_the_address_join(spark, data_dir):
+    """The counts and the join read the stored requests; none of them parses again."""
+    for job in (weblog.web_features, weblog.standardize_web_features):
+        assert "regexp_replace" not in _plan(job(spark, f"{data_dir}/sf0.001"))
+    assert _plan(weblog.web_feature_pairs(spark, f"{data_dir}/sf0.001")).count("regexp_replace") == 1

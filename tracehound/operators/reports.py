@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tracehound.functions.numbers import symlog
+from tracehound.session import stored
 
 # Fixed threat types reported per scan mode (text, not a classification).
 THREAT_TYPES = {
@@ -62,8 +63,9 @@ def minute_timeline(spark: SparkSession, df: DataFrame, ts_col: str, count_name:
     The minute spine is a distributed ``range`` between the two bounds, so a stray old
     timestamp widens the spine across tasks rather than inside one row.
     """
-    per_minute = df.groupBy(_epoch_minute(ts_col).alias("m")).agg(
-        F.count(F.lit(1)).alias(count_name))
+    # Read for the bounds and for the result, so the input runs once.
+    per_minute = stored(df.groupBy(_epoch_minute(ts_col).alias("m")).agg(
+        F.count(F.lit(1)).alias(count_name)), "minutes")
     bounds = per_minute.agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], f"minute timestamp, {count_name} bigint")

@@ -13,7 +13,7 @@ from tracehound.operators.grouped_isolation import GroupedIsolationForest
 from tracehound.operators.isolation import IsolationForest, anomaly_label
 from tracehound.operators.skew import join_file_table
 from tracehound.plans.uploads import parseable_files
-from tracehound.session import checkpoint_dir, reliable_checkpoint, work_path
+from tracehound.session import reliable_checkpoint, stored, work_path
 from tracehound.sources import uploads as upload_routing
 from tracehound.sources.tables import LOSSLESS_CSV, read_spread, read_table
 
@@ -27,9 +27,7 @@ SOURCES = {"web": "access_lines", "network": "flow_rows"}
 def _requests(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
     """Distinct timed requests, written once to the shared checkpoint folder: the scan
     reads them three times (address counts, forest pool, scoring join)."""
-    checkpoint_dir(spark)
-    reqs = weblog.requests(read_spread(spark, tables_dir, "access_lines"), columns)
-    return reliable_checkpoint(reqs)
+    return stored(weblog.requests(read_spread(spark, tables_dir, "access_lines"), columns), "requests")
 
 
 def web_detection(spark: SparkSession, tables_dir: str, columns: list[str] | None = None):
@@ -56,6 +54,12 @@ def isolation_scores_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
                          "fwd_pkt_len_mean", "isolation_score", "anomaly_score")
 
 
+def web_anomalies(spark: SparkSession, tables_dir: str, columns: list[str]) -> DataFrame:
+    """The anomalous web requests with ``columns``; reports carry only what they show."""
+    needed = list(dict.fromkeys(["line_id", "ip", "status", *columns]))
+    return detect.anomalies(web_detection(spark, tables_dir, needed).scored).select(*columns)
+
+
 def scan_web_logs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The anomalous web requests."""
     return detect.anomalies(web_detection(spark, tables_dir).scored).select(*SCAN_WEB_COLUMNS)
@@ -80,28 +84,29 @@ def isolation_forest_fit(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def top_anomalous_ips(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """Addresses ranked by anomalous requests."""
-    return reports.rank_by_count(scan_web_logs(spark, tables_dir), "ip", "anomalies", k)
+    return reports.rank_by_count(web_anomalies(spark, tables_dir, ["ip"]), "ip", "anomalies", k)
 
 
 def anomaly_status_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomalous requests per status with each code's share."""
-    return reports.share_breakdown(scan_web_logs(spark, tables_dir), "status", "anomalies")
+    return reports.share_breakdown(web_anomalies(spark, tables_dir, ["status"]), "status", "anomalies")
 
 
 def anomaly_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Anomalous requests per UTC minute, quiet minutes as 0."""
-    return reports.minute_timeline(spark, scan_web_logs(spark, tables_dir), "ts", "anomalies")
+    return reports.minute_timeline(spark, web_anomalies(spark, tables_dir, ["ts"]), "ts", "anomalies")
 
 
 def primary_suspect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The address with the most anomalous requests, or N/A."""
-    return reports.top_one(scan_web_logs(spark, tables_dir), "ip", "anomalies")
+    return reports.top_one(web_anomalies(spark, tables_dir, ["ip"]), "ip", "anomalies")
 
 
 def iat_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Histogram of mean inter-arrival time over the anomalous flows."""
-    return reports.histogram(scan_flow_files(spark, tables_dir).select("flow_iat_mean"),
-                             "flow_iat_mean", "flows")
+    flagged = detect.anomalies(flow_detection(spark, tables_dir).scored).select("flow_iat_mean")
+    # Read for the range and for the bins, so the flows are scored once.
+    return reports.histogram(stored(flagged, "anomalies"), "flow_iat_mean", "flows")
 
 
 def packet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,7 +118,7 @@ def packet_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One verdict row per scan mode."""
-    web = reports.threat_summary(scan_web_logs(spark, tables_dir), "web", SOURCES["web"])
+    web = reports.threat_summary(web_anomalies(spark, tables_dir, ["line_id"]), "web", SOURCES["web"])
     net = reports.threat_summary(scan_flow_files(spark, tables_dir), "network", SOURCES["network"])
     return (web.select(F.lit("web").alias("mode"), "*")
                .unionByName(net.select(F.lit("network").alias("mode"), "*")))
@@ -159,7 +164,7 @@ def evidence_export(spark: SparkSession, tables_dir: str, out_dir: str | None =
 def failing_evidence_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every failing request (with its web features) and a report."""
     out = out_dir or work_path(spark, "failing_evidence")
-    reqs = weblog.requests(read_spread(spark, tables_dir, "access_lines"))
+    reqs = _requests(spark, tables_dir, weblog.TIMED_COLUMNS)
     failing = weblog.web_features(reqs).where(F.col("status") >= 400).select(
         *weblog.TIMED_COLUMNS, "error_flag", "ip_count")
     return export_evidence(failing, SOURCES["web"], out)
@@ -169,7 +174,7 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
     """Anomalous requests per web file, each file scanned on its own (its own ip_count,
     standardization and forest). Scores depend on (ip_count, error_flag) only, so each
     file's distinct pairs are scored and weighted by their request counts."""
-    reqs = reliable_checkpoint(weblog.requests(lines, ["line_id", "file_id", "ip", "status"]))
+    reqs = stored(weblog.requests(lines, ["line_id", "file_id", "ip", "status"]), "requests")
     per_ip = reqs.groupBy("file_id", "ip").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum(weblog.error_flag(F.col("status"))).cast("bigint").alias("f"))
@@ -227,11 +232,11 @@ def _file_flow_threats(rows: DataFrame, forest) -> DataFrame:
 def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every uploaded file scanned on its own, as one dashboard upload: mode,
     acceptance, threat count and verdict (NULL for rejected files)."""
-    checkpoint_dir(spark)
     files = read_table(spark, tables_dir, "capture_files")
     lines = read_spread(spark, tables_dir, "access_lines")
     rows = read_spread(spark, tables_dir, "flow_rows")
-    routed = upload_routing.route(files, parseable_files(lines))
+    # Read by both scans and by the report, so the lines are parsed for it once.
+    routed = reliable_checkpoint(upload_routing.route(files, parseable_files(lines)))
     accepted_web = routed.where(F.col("accepted") & (F.col("mode") == "web")).select("file_id")
     accepted_net = routed.where(F.col("accepted") & (F.col("mode") == "network")).select("file_id")
     forest = GroupedIsolationForest(100, 256, 42)
@@ -265,7 +270,7 @@ def top_anomalous_destinations(spark: SparkSession, tables_dir: str, k: int | No
 def anomalous_url_paths(spark: SparkSession, tables_dir: str, k: int | None = None) -> DataFrame:
     """URL paths (query string removed) ranked by anomalous web requests, with the
     number of distinct addresses that requested them: which endpoints a scan targets."""
-    flagged = scan_web_logs(spark, tables_dir).withColumn(
+    flagged = web_anomalies(spark, tables_dir, ["ip", "url"]).withColumn(
         "path", F.regexp_extract(F.col("url"), r"^([^?#]*)", 1))
     ranked = (flagged.groupBy("path")
                      .agg(F.count(F.lit(1)).alias("anomalies"),

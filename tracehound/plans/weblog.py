@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracehound.operators import reports, scaling, weblog
+from tracehound.operators import detect, reports, weblog
 from tracehound.operators.skew import join_file_table
 from tracehound.operators.sketches import distinct_estimates, heavy_hitters
-from tracehound.session import work_path
+from tracehound.session import stored, work_path
 from tracehound.sources.tables import read_spread, read_table
 
 
@@ -40,7 +40,8 @@ def parse_log_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def web_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request: ip_count over the whole input and error_flag."""
-    reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"])
+    # Read by the counts and by both branches of the join, so parsed and written once.
+    reqs = stored(weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"]), "requests")
     return weblog.web_features(reqs).select("line_id", "ip", "status", "ip_count", "error_flag")
 
 
@@ -149,18 +150,19 @@ def log_reject_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def web_feature_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Requests per distinct (ip_count, error_flag) pair."""
+    """Requests per distinct (ip_count, error_flag) pair, from the counts per address."""
     reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"])
-    feats = weblog.web_features(reqs)
-    return feats.groupBy("ip_count", "error_flag").agg(F.count(F.lit(1)).alias("requests"))
+    flags = F.array(F.struct(F.lit(0).alias("error_flag"), (F.col("ip_count") - F.col("failing")).alias("requests")),
+                    F.struct(F.lit(1).alias("error_flag"), F.col("failing").alias("requests")))
+    pairs = detect.per_ip_counts(reqs).select("ip_count", F.inline(flags)).where(F.col("requests") > 0)
+    return pairs.groupBy("ip_count", "error_flag").agg(F.sum("requests").alias("requests"))
 
 
 def standardize_web_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ip_count and error_flag standardized by mean and population deviation."""
-    reqs = weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"])
-    feats = weblog.web_features(reqs)
-    scaler = scaling.StandardizerModel.fit(feats, ["ip_count", "error_flag"])
-    return scaler.transform(feats, suffix="_z").select("line_id", "ip_count_z", "error_flag_z")
+    reqs = stored(weblog.requests(_lines(spark, tables_dir), ["line_id", "ip", "status"]), "requests")
+    scaler = detect.web_scaler(detect.per_ip_counts(reqs))
+    return scaler.transform(weblog.web_features(reqs), suffix="_z").select("line_id", "ip_count_z", "error_flag_z")
 
 
 def parsed_distinct_lines(access_lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tracehound.functions.text import strip_blanks
 from tracehound.operators.skew import join_file_table
 from tracehound.session import reliable_checkpoint
-from tracehound.sources.textfiles import number_lines, qualified, read_lines
+from tracehound.sources.textfiles import first_lines, number_lines, qualified, read_lines
 
 # Flow CSV header names (blanks stripped) and the column name each one is read into.
 FLOW_HEADER_NAMES = {
@@ -56,9 +56,8 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     Raises :class:`HeaderClashError` when a file's stripped names clash.
     """
     base = qualified(spark, root or (path if isinstance(path, str) else path[0].rsplit("/", 1)[0]))
-    lines = number_lines(read_lines(spark, path), base)
-    headers = lines.where(F.col("idx") == 0).select(
-        "file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
+    read = read_lines(spark, path)
+    headers = first_lines(read, base).select("file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
     headers = headers.select("file_name", F.transform("raw_names", strip_blanks).alias("names"))
     headers = reliable_checkpoint(headers)
     # Only summaries reach the driver: a few clashing files, the distinct names, the widest header.
@@ -71,7 +70,7 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     names = sorted(r.name for r in headers.select(F.explode("names").alias("name")).where("name != ''")
                    .groupBy(F.lower("name")).agg(F.min("name").alias("name")).collect())
     width = headers.agg(F.max(F.size("names"))).first()[0] or 1
-    data = lines.where(F.col("idx") >= 1).select(
+    data = number_lines(read, base).where(F.col("idx") >= 1).select(
         "file_name", F.col("idx").alias("line_no"), _split_csv(F.col("value"), width).alias("fields"))
     bound = join_file_table(data, headers, "file_name")
     picked = []

@@ -3,7 +3,7 @@ first line (a CSV header) and the position of every later line."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -17,6 +17,21 @@ def read_lines(spark, path: str | list[str]) -> DataFrame:
                          F.col("_metadata.file_block_start").alias("block_start")))
 
 
+def relative_name(root: str) -> Column:
+    """``path`` relative to ``root``, where it lies below it."""
+    prefix = root.rstrip("/") + "/"
+    return F.when(F.col("path").startswith(prefix),
+                  F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
+
+
+def first_lines(lines: DataFrame, root: str) -> DataFrame:
+    """file_name and value of each file's first line. Only lines of first splits are compared,
+    and each task passes on one line a file."""
+    start = lines.where(F.col("block_start") == 0).withColumn("seq", F.monotonically_increasing_id())
+    first = start.groupBy("path").agg(F.min_by("value", "seq").alias("value"))
+    return first.select(relative_name(root).alias("file_name"), "value")
+
+
 def number_lines(lines: DataFrame, root: str) -> DataFrame:
     """file_name (relative to ``root``), idx (0 = first line) and value for each line.
 
@@ -31,11 +46,8 @@ def number_lines(lines: DataFrame, root: str) -> DataFrame:
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
     splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    prefix = root.rstrip("/") + "/"
-    relative = F.when(F.col("path").startswith(prefix),
-                      F.expr(f"substring(path, {len(prefix) + 1})")).otherwise(F.col("path"))
     return seq.join(splits, ["path", "block_start"]).select(
-        relative.alias("file_name"),
+        relative_name(root).alias("file_name"),
         (F.col("before") + F.col("seq") - F.col("first_seq")).cast("int").alias("idx"),
         "value")
 
