@@ -35,11 +35,15 @@ def test_ingest_folder_routes_by_name(spark, tmp_path):
     # Made-up flow upload with a reordered header.
     (tmp_path / "flows.CSV").write_text(" Label, Total Fwd Packets\nBENIGN, 3\n")
     (tmp_path / "web" / "more.csv").write_text("ip, Label\n10.0.0.9,DDoS\n")
+    (tmp_path / "_access.log").write_bytes(LOG)
+    (tmp_path / ".old").mkdir()
+    (tmp_path / ".old" / "flows.csv").write_text("ip, Label\n10.0.0.9,DDoS\n")
     out = ingest_folder(spark, str(tmp_path))
     routes = {r.file_name: (r.mode, r.accepted) for r in out["routes"].collect()}
     assert routes == {"web/access.log.1": ("web", True), "web/junk.txt": ("web", False),
                       "empty.log": ("web", False), "flows.CSV": ("network", True),
-                      "web/more.csv": ("network", True)}
+                      "web/more.csv": ("network", True), "_access.log": ("web", False),
+                      ".old/flows.csv": ("network", False)}
     assert out["web"].count() == 2
     got = sorted((r.file_name, r.label, r.total_fwd_packets, r.source_ip) for r in out["network"].collect())
     assert got == [("flows.CSV", "BENIGN", " 3", None), ("web/more.csv", "DDoS", None, "10.0.0.9")]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tracehound.functions.text import strip_blanks
 from tracehound.operators.skew import join_file_table
-from tracehound.session import reliable_checkpoint
+from tracehound.session import reliable_checkpoint, work_path
 from tracehound.sources.textfiles import first_lines, number_lines, qualified, read_lines
 
 # Flow CSV header names (blanks stripped) and the column name each one is read into.
@@ -60,12 +60,14 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     headers = first_lines(read, base).select("file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
     headers = headers.select("file_name", F.transform("raw_names", strip_blanks).alias("names"))
     headers = reliable_checkpoint(headers)
-    # Only summaries reach the driver: a few clashing files, the distinct names, the widest header.
+    # Only summaries reach the driver: the distinct names, the widest header.
     lowered = F.transform("names", lambda n: F.lower(n))
     clashing = headers.where(F.size(F.array_distinct(lowered)) != F.size("names")).select("file_name")
     if n := clashing.count():
-        some = [r.file_name for r in clashing.orderBy("file_name").limit(20).collect()]
-        raise HeaderClashError(f"header names clash after stripping in {n} files, the first being: {some}")
+        listed = work_path(spark, "header_clashes")
+        clashing.write.parquet(listed)
+        raise HeaderClashError(f"header names clash after stripping in {n} files, such as "
+                               f"{clashing.first().file_name!r}; all are listed in {listed}")
     # Files may spell a name in different case; the first spelling names the column.
     names = sorted(r.name for r in headers.select(F.explode("names").alias("name")).where("name != ''")
                    .groupBy(F.lower("name")).agg(F.min("name").alias("name")).collect())

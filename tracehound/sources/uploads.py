@@ -33,7 +33,7 @@ def route(files: DataFrame, parseable_files: DataFrame) -> DataFrame:
 
 
 def list_files(spark, folder: str) -> list[tuple[str, int]]:
-    """(path, size) of every file below ``folder``, as a file scan would list them."""
+    """(path, size) of every file below ``folder``."""
     sc = spark.sparkContext
     jpath = sc._jvm.org.apache.hadoop.fs.Path(folder)
     fs = jpath.getFileSystem(sc._jsc.hadoopConfiguration())
@@ -41,9 +41,7 @@ def list_files(spark, folder: str) -> list[tuple[str, int]]:
     it = fs.listFiles(jpath, True)
     while it.hasNext():
         status = it.next()
-        name = status.getPath().getName()
-        if not name.startswith((".", "_")):
-            found.append((status.getPath().toString(), int(status.getLen())))
+        found.append((status.getPath().toString(), int(status.getLen())))
     return found
 
 
@@ -59,9 +57,10 @@ def ingest_folder(spark, folder: str) -> dict[str, DataFrame]:
     root = qualified(spark, folder)
     files = spark.createDataFrame(list_files(spark, folder), "path string, byte_size long")
     files = files.withColumn("file_name", F.expr(f"substring(path, {len(root) + 2})"))
-    listed = files.collect()
-    csv_paths = [r.path for r in listed if r.byte_size > 0 and r.path.lower().endswith(".csv")]
-    log_paths = [r.path for r in listed if r.byte_size > 0 and not r.path.lower().endswith(".csv")]
+    files = files.withColumn("readable", (F.col("byte_size") > 0) & ~F.col("file_name").rlike("(^|/)[._]"))
+    listed = files.where("readable").collect()
+    csv_paths = [r.path for r in listed if r.path.lower().endswith(".csv")]
+    log_paths = [r.path for r in listed if not r.path.lower().endswith(".csv")]
     empty = spark.createDataFrame([], "file_id long, line_id long, file_name string, line_no int, raw binary")
     lines = read_log_lines(spark, log_paths, root=folder) if log_paths else empty
     parsed = weblog.parsed_lines(lines)
@@ -69,7 +68,7 @@ def ingest_folder(spark, folder: str) -> dict[str, DataFrame]:
     mode = upload_mode(F.col("file_name"))
     routes = files.join(parseable, "file_name", "left").select(
         "file_name", mode.alias("mode"), "byte_size",
-        ((F.col("byte_size") > 0) & ((mode == "network") | F.coalesce("_ok", F.lit(False)))).alias("accepted"))
+        (F.col("readable") & ((mode == "network") | F.coalesce("_ok", F.lit(False)))).alias("accepted"))
     network = read_flow_csv(spark, csv_paths, root=folder) if csv_paths else None
     web = weblog.requests(lines, ["line_id", "file_id", "line_no", "ip", "ts", "method", "url",
                                   "status", "size", "user_agent"])
