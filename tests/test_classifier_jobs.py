@@ -49,8 +49,12 @@ def test_training_confusion_and_reload(spark, data_dir, tmp_path):
 
 
 def test_batch_scores_agree_with_alert_probability(spark, data_dir, tmp_path):
-    tables = f"{data_dir}/odd"
-    rows = classifier.score_flows_batch(spark, tables, str(tmp_path / "model")).collect()
+    tables, model = f"{data_dir}/odd", tmp_path / "model"
+    classifier.trained_model(spark, tables, str(model))
+    saved = {p: p.read_bytes() for p in model.rglob("*") if p.is_file()}
+    rows = classifier.score_flows_batch(spark, tables, str(model)).collect()
+    assert sorted(rows) == sorted(classifier.score_flows_batch(spark, tables, str(model)).collect())
+    assert saved == {p: p.read_bytes() for p in model.rglob("*") if p.is_file()}
     alert = {r.label_name: r.label_index for r in classifier.label_index(spark, tables).collect()}["DDoS"]
     assert rows
     assert all((r.prediction == alert) == (r.p_alert > 0.5) for r in rows)
