@@ -106,6 +106,32 @@ def test_language_model(documents, texts, nothing):
     assert class_lm.score_texts(nothing, model, counts, 1).count() == 0
 
 
+def test_rare_words_that_end_alike_get_different_classes(spark):
+    # Invented words: half of them only follow "ka", the others only "lo".
+    rng = random.Random(5)
+    rows = [(i, " ".join(f"ka ka a{rng.randrange(500)}end lo b{rng.randrange(500)}end" for _ in range(40))) for i in range(50)]
+    _, counts = class_lm.train_class_model(spark.createDataFrame(rows, "doc_id long, text string"), 1)
+    own = {w: c for r in counts.collect() for w, c in zip(np.frombuffer(r.words, class_lm.WORDS)["word"].tolist(), r.own)}
+    words = " ".join({w for _, t in rows for w in t.split() if w.endswith("end")}).encode()
+    assert len({own[w] for w in class_lm.read_words(class_lm.WordHashes(), [words]).tolist()}) > 1
+
+
+def test_words_move_to_the_class_that_their_neighbours_expect():
+    table = np.zeros((class_lm.CLASSES,) * 2, dtype=np.int64)
+    table[range(5, class_lm.CLASSES), range(5, class_lm.CLASSES)] = 1000  # no class is empty
+    table[1, 3] = table[3, 1] = table[2, 4] = table[4, 2] = 1000
+    word, side, count = np.array([0, 0, 1, 1]), np.array([1, class_lm.CLASSES + 1, 2, class_lm.CLASSES + 2]), np.array([2, 2, 2, 2])
+    table[1, 4] = table[4, 1] = 2  # word 0 is in class 4 so far, word 1 already where it belongs
+    assert class_lm.best_classes(word, side, count, np.array([4, 4]), table).tolist() == [3, 4]
+
+
+def test_texts_without_ids_are_scored_one_by_one(spark):
+    documents = spark.createDataFrame([(None, "ba ke"), (None, "ba ke"), (None, "li"), (4, "mo"), (4, "nu ra so")], "doc_id long, text string")
+    model, counts = class_lm.train_class_model(documents, 1)
+    rows = class_lm.score_texts(documents, model, counts, 1).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in rows) == [(0, 2), (0, 3), (0, 3), (4, 2), (4, 4)]
+
+
 def test_exchange_separates_words_that_alternate():
     pairs = np.zeros((9, 9))
     pairs[1:5, 5:] = pairs[5:, 1:5] = 10  # two sets of words that only follow each other
