@@ -81,6 +81,14 @@ def test_near_duplicates(documents, texts, nothing):
     assert simhash.near_duplicates(nothing).count() == 0
 
 
+def test_near_duplicates_keep_different_texts_whose_ids_clash_or_lack(spark):
+    rng = random.Random(8)  # invented words
+    text = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(50)) for _ in range(12)]
+    rows = [(None, t) for t in text[:8]] + [(None, text[0]), (1, text[8]), (2, text[8]), (2, text[9]), (2, text[10]), (3, text[11])]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in kept) == sorted(text) and (1, text[8]) in kept
+
+
 def test_trie_join_finds_what_comparing_all_pairs_finds():
     rng = np.random.default_rng(3)
     centres = rng.integers(0, 2**63, 40, dtype=np.uint64)

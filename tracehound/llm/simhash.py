@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.llm.components import connected_components
@@ -170,6 +170,13 @@ def near_links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     return grouped.groupBy("group").applyInArrow(join, "a long, b long")
 
 
+def with_components(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
+    """The distinct ``fingerprint`` rows and the ``component`` that links of ``distance`` bits form."""
+    component = connected_components(near_links(fingerprints.select("fingerprint"), distance))
+    return (fingerprints.join(component.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("component", F.coalesce("component", "fingerprint")))
+
+
 def near_duplicates(documents: DataFrame, size: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -180,9 +187,7 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, distance: int = D
     """
     rows = stored(with_fingerprints(documents, ["doc_id"], size), "fingerprints")
     distinct = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
-    component = connected_components(near_links(distinct.select("fingerprint"), distance))
-    placed = (distinct.join(component.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("component", F.coalesce("component", "fingerprint")))
+    placed = with_components(distinct, distance)
     named = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
     names = stored(placed.join(named, "component").select("fingerprint", "component_id"), "fingerprint-components")
     return rows.join(names, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -191,13 +196,15 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE, distance: int = D
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group of near duplicates, with the columns of ``documents``.
 
-    The document with the smallest id stays; of rows that share it, the one with the smallest
-    text hash, once.
+    The row with the smallest id stays (null last); of rows that share it, the one with the
+    smallest text hash, once. Rows are told apart by their number, so ids may repeat or lack.
     """
-    first = near_duplicates(documents).where("doc_id <=> component_id").select("doc_id").distinct()
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("text")))
-    kept = documents.join(first, documents["doc_id"].eqNullSafe(first["doc_id"]), "left_semi")
-    return kept.withColumn("__copy", copy).where("`__copy` = 1").drop("__copy")
+    rows = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash", "__row")
+    prints = with_fingerprints(rows.select("doc_id", F.xxhash64("text").alias("hash"), "__row", "text"), ["doc_id", "hash", "__row"])
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
+    kept = with_components(distinct).groupBy("component").agg(F.min("first").alias("first")).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
