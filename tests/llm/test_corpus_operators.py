@@ -257,6 +257,12 @@ def test_repeats(documents, texts, nothing):
     assert repeats.without_repeats(nothing).count() == 0
 
 
+def test_repeats_among_texts_without_ids(spark):
+    text = " ".join(f"w{i}" for i in range(30))  # invented words
+    rows = repeats.without_repeats(spark.createDataFrame([(None, text)] * 3 + [(None, "other")], "doc_id long, text string")).collect()
+    assert sorted((r.n_words, r.n_removed) for r in rows) == [(1, 0), (30, 0), (30, 30), (30, 30)]
+
+
 @pytest.mark.parametrize("block_bytes", [8 << 20, 300])
 def test_benchmark_copies(spark, documents, texts, nothing, monkeypatch, block_bytes):
     monkeypatch.setattr(decontamination, "BLOCK_BYTES", block_bytes)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tracehound.llm.word_hashes import WordHashes, scramble
 from tracehound.llm.words import text_parts
+from tracehound.session import stored
 from tracehound.sources.tables import read_table
 
 #: Words in a window. Every difference modulo PERIOD is one of two numbers in COVER, so two
@@ -28,12 +29,12 @@ ANCHOR = WINDOW - PERIOD + 1
 #: Bytes of text for each group in which hashes meet.
 GROUP_BYTES = 32 << 20
 
-#: Where a hash occurs: a document (its id and, as ids may repeat, its text's hash) and a word.
-ANCHORS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u4")])
-WINDOWS = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4"), ("hash", "<u8"), ("check", "<u2")])
-PLACED = np.dtype([("doc", "<i8"), ("key", "<i4"), ("place", "<i4")])
+#: Where a hash occurs: a document (its id and, as ids may repeat, a key) and a word.
+ANCHORS = np.dtype([("doc", "<i8"), ("key", "<i8"), ("place", "<i4"), ("hash", "<u4")])
+WINDOWS = np.dtype([("doc", "<i8"), ("key", "<i8"), ("place", "<i4"), ("hash", "<u8"), ("check", "<u2")])
+PLACED = np.dtype([("doc", "<i8"), ("key", "<i8"), ("place", "<i4")])
 SPOTS = "group int, known boolean, spots binary"
-PLACES = "doc_id long, key int, places array<int>"
+PLACES = "doc_id long, key long, places array<int>"
 
 
 def packed(spots: np.ndarray) -> bytes:
@@ -175,13 +176,16 @@ def without_repeats(documents: DataFrame) -> DataFrame:
     A word goes if some window that covers it also starts earlier: in a document with a smaller
     ``doc_id`` (null last), or further up in the same one. Windows are judged on the texts as
     they come in. ``kept`` joins the other words by single spaces. Documents that share an id
-    are ordered by their texts' hashes; equal rows are one document listed twice and get the
-    same result. Null and empty texts have no words.
+    are ordered by their texts' hashes; rows with equal id and text are one document listed
+    twice and get the same result. Each row without an id is a document of its own, in the
+    order of the table. Null and empty texts have no words.
     """
-    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"),
-                            F.hash("text").alias("key"), "text")
-    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    groups = int(size // GROUP_BYTES) + 1
+    key = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()).otherwise(F.xxhash64("text"))
+    rows = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("doc_id"), key.alias("key"), "text")
+    size, unnamed = documents.agg(F.sum(F.octet_length("text")), F.count_if(F.col("doc_id").isNull())).first()
+    if unnamed:  # row numbers must be the same each time the texts are read
+        rows = stored(rows, "numbered-texts")
+    groups = int((size or 0) // GROUP_BYTES) + 1
     anchors = meet(rows.mapInArrow(anchors_of(groups), SPOTS), ANCHORS, groups, earlier=False)
     # Both joins deal the same columns of the texts by the same keys, so one shuffle serves both.
     near = rows.join(anchors, ["doc_id", "key"])
