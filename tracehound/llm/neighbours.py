@@ -7,13 +7,15 @@ walks the graph greedily: it compares itself with the neighbours of the nearest
 knows until these no longer change.
 
 Nodes are handled in groups of bounded size. A group gets each vector that it needs once, and
-sends each node at most as many candidates as it can keep.
+sends each node at most as many candidates as it can keep, with one message to each group that
+holds some of these nodes.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -103,6 +105,24 @@ def flat_links(table: pa.Table):
             flat.field("score").to_numpy(), flat.field("old").to_numpy(zero_copy_only=False))
 
 
+def messages(owner, node, score, home: np.ndarray) -> pa.Table:
+    """``home, node, other, score``: the links as one row of lists for each group that their owners belong to."""
+    order = np.argsort(home, kind="stable")
+    groups, starts = np.unique(home[order], return_index=True)
+    offsets = pa.array(np.append(starts, len(home)), pa.int32())
+    lists = [pa.ListArray.from_arrays(offsets, pa.array(v[order], t))
+             for v, t in ((owner, pa.int64()), (node, pa.int64()), (score, pa.float32()))]
+    return pa.table([pa.array(groups, pa.int64()), *lists], names=["home", "node", "other", "score"])
+
+
+def answered_links(graph: pa.Table, found: pa.Table) -> pa.Table:
+    """The links of a group's nodes, with those that messages bring."""
+    lists = [pc.list_flatten(found.column(c).combine_chunks()) for c in ("node", "other", "score")]
+    lists = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in lists]
+    new = [c.to_numpy(zero_copy_only=False) for c in lists]
+    return links_table(*best_links(*map(np.concatenate, zip(flat_links(graph), (*new, np.zeros(len(new[0]), bool)))), LINKS))
+
+
 def merged_links(table: pa.Table) -> pa.Table:
     """One row of best links for each node, from rows that may repeat nodes."""
     return links_table(*best_links(*flat_links(table), LINKS))
@@ -160,13 +180,14 @@ def descent_round(graph: DataFrame, nodes: DataFrame, groups: int) -> DataFrame:
     limits = graph.select(F.col("node").alias("other"), F.when(F.size("links") >= LINKS, F.element_at("links", -1)["score"])
                           .otherwise(F.lit(-2.0)).cast("float").alias("limit"))
     needed = (around.select("group", "other").distinct().join(nodes.withColumnRenamed("node", "other"), "other")
-              .join(limits, "other").select(*[F.col(c).alias(c) for c in ("group", "other", "vector", "limit")]))
+              .join(limits, "other").withColumn("home", group_of("other", groups))
+              .select(*[F.col(c).alias(c) for c in ("group", "other", "vector", "limit", "home")]))
 
     def compare(lists: pa.Table, vectors: pa.Table) -> pa.Table:
         others = vectors.column("other").to_numpy()
         order = np.argsort(others)
         others, x = others[order], unpacked(vectors.column("vector"))[order]
-        limit = vectors.column("limit").to_numpy()[order]
+        limit, home = vectors.column("limit").to_numpy()[order], vectors.column("home").to_numpy()[order]
         node, fresh = lists.column("node").to_numpy(), lists.column("fresh").to_numpy(zero_copy_only=False)
         member = np.searchsorted(others, lists.column("other").to_numpy())
         order = np.lexsort([member, ~fresh, node])
@@ -195,17 +216,18 @@ def descent_round(graph: DataFrame, nodes: DataFrame, groups: int) -> DataFrame:
             held.append([part[i, a], part[i, b], score[i, a, b], np.zeros(len(i), bool)])
             if sum(len(h[0]) for h in held) > 2_000_000:
                 kept = settle()
-        owner, other, score, old = settle()
-        return links_table(others[owner], others[other], score, old)
+        owner, other, score, _ = settle()
+        return messages(others[owner], others[other], score, home[owner])
 
-    found = around.groupBy("group").cogroup(needed.groupBy("group")).applyInArrow(compare, f"node long, links {LINK}")
+    found = around.groupBy("group").cogroup(needed.groupBy("group")).applyInArrow(
+        compare, "home long, node array<long>, other array<long>, score array<float>")
     # Links that were compared now count as old; the first COMPARED new ones of each node were.
     position = F.aggregate("links", F.struct(F.lit(0).alias("n"), F.array().cast(LINK).alias("made")), lambda s, x: F.struct(
         (s["n"] + F.when(x["old"], 0).otherwise(1)).alias("n"),
         F.array_append(s["made"], F.struct(x["score"].alias("score"), x["node"].alias("node"),
                                            (x["old"] | (s["n"] < COMPARED)).alias("old"))).cast(LINK).alias("made")))["made"]
-    return (graph.select("node", position.alias("links")).unionAll(found)
-            .groupBy(group_of("node", groups)).applyInArrow(merged_links, f"node long, links {LINK}"))
+    marked = graph.select("node", position.alias("links"), group_of("node", groups).alias("home"))
+    return marked.groupBy("home").cogroup(found.groupBy("home")).applyInArrow(answered_links, f"node long, links {LINK}")
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
