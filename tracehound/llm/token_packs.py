@@ -18,13 +18,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tracehound.llm.words import hashed_sample, text_or_empty
+from tracehound.llm.words import hashed_sample, text_or_empty, text_parts
 from tracehound.session import work_path
 from tracehound.sources.tables import read_table
 
@@ -32,8 +33,8 @@ from tracehound.sources.tables import read_table
 PACK_DOCUMENTS, PACK_BYTES = 256, 4 << 20
 #: The dictionary's size, and about how many documents it is trained on.
 DICTIONARY_BYTES, TRAINED_ON = 64 << 10, 1000
-#: Word encodings that a task remembers.
-REMEMBERED = 1_000_000
+#: Word encodings that a process remembers.
+REMEMBERED = 2_000_000
 
 PACK_FIELDS = ("part int, pack int, first_id long, last_id long, start long, n_ids long, doc_ids array<long>, "
                "offsets array<long>, frames binary, dictionary_hash string")
@@ -42,6 +43,11 @@ PACK_FIELDS = ("part int, pack int, first_id long, last_id long, start long, n_i
 #: Where a text may always be cut: at a single space between two visible characters.
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 
+#: Pieces, as cut at spaces and before line breaks, that are empty or have a blank at an end.
+BLANK_END = r"^$|[\t-\r\x1c-\x1f\x85\p{Z}]$|^\n[\t-\r\x1c-\x1f\x85\p{Z}]|^[\t\v-\r\x1c-\x1f\x85\p{Z}]"
+#: The letter that stands for a space in a byte-level vocabulary.
+SPACE_LETTER = "\u0120"
+
 
 class WordEncoder:
     """Encodes texts as a byte-level tokenizer does, remembering the ids of words seen before.
@@ -54,38 +60,58 @@ class WordEncoder:
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[str, bytes] = {}  # pieces without the space before them
+        vocabulary = self.tokenizer.get_vocab()
+        self.spaced = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that begin with a space
+        self.spaced[[i for token, i in vocabulary.items() if token.startswith(SPACE_LETTER)]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Each text's ids as unsigned 32-bit integers, little-endian."""
-        split = [self._pieces(t) for t in texts]
+        """Each text's ids as unsigned 32-bit integers, little-endian.
+
+        Texts are cut and their pieces numbered by Arrow, so Python meets each distinct piece
+        once; the pieces' ids are then laid out in the order of the texts.
+        """
+        cut = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n"), " ")
+        cut = cut.combine_chunks() if isinstance(cut, pa.ChunkedArray) else cut
+        ends = cut.offsets.to_numpy()
+        numbered = cut.flatten().dictionary_encode()
+        piece, names = numbered.indices.to_numpy(), numbered.dictionary
+        inner = np.ones(len(piece), bool)
+        inner[ends[:-1]] = False
+        blank = pc.match_substring_regex(names, BLANK_END).to_numpy(zero_copy_only=False)
+        plain = (np.bincount(piece[inner], minlength=len(names)) > 0) & ~blank
+        # Runs of blanks: these texts are cut at lone spaces only.
+        odd = np.unique(np.searchsorted(ends, np.flatnonzero(blank[piece] & inner), side="right") - 1)
+        split = {i: LONE_SPACE.split(texts[i]) for i in odd.tolist()}
+        words = names.filter(pa.array(plain)).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known = {}
-        known = self.known
-        new = set().union(*(pieces for _, pieces in split)).difference(known)
-        odd = {p for p in new if not p or p[-1].isspace() or (p[1:2] if p[0] == "\n" else p[0]).isspace()}
-        if odd:  # runs of blanks: cut these texts at lone spaces only
-            for i, (_, pieces) in enumerate(split):
-                if not odd.isdisjoint(pieces):
-                    first, *pieces = LONE_SPACE.split(texts[i])
-                    split[i] = first, pieces
-            new = set().union(*(pieces for _, pieces in split)).difference(known)
+        new = set(words).union(*(pieces[1:] for pieces in split.values())).difference(self.known)
         self._learn(new)
-        firsts = self._encode_each([first for first, _ in split])
-        made = [b"".join([first, *map(known.__getitem__, pieces)]) for first, (_, pieces) in zip(firsts, split)]
+        known = self.known
+        firsts = names.take(pa.array(piece[ends[:-1]])).to_pylist()
+        firsts = self._encode_each([split[i][0] if i in split else first for i, first in enumerate(firsts)])
+        table = [*map(known.__getitem__, words), b"", *firsts]
+        number = np.full(len(names), len(words))
+        number[plain] = np.arange(len(words))
+        piece = number[piece]
+        piece[ends[:-1]] = len(words) + 1 + np.arange(len(texts))
+        made = self._laid_out(table, piece, ends)
+        for i, (_, *pieces) in split.items():
+            made[i] = b"".join([firsts[i], *map(known.__getitem__, pieces)])
         for p in new:
             if len(p) > 40:
                 del known[p]
         return made
 
     @staticmethod
-    def _pieces(text: str) -> tuple[str, list[str]]:
-        lines = text.split("\n")
-        first, *pieces = lines[0].split(" ")
-        for line in lines[1:]:
-            start, *rest = line.split(" ")
-            pieces.append("\n" + start)
-            pieces += rest
-        return first, pieces
+    def _laid_out(table: list[bytes], piece: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The ids of the pieces, whose ids are listed in ``table``, joined for each text."""
+        ids, size = np.frombuffer(b"".join(table), "<u4"), np.fromiter(map(len, table), np.int64, len(table)) // 4
+        start, many = (np.cumsum(size) - size)[piece], size[piece]
+        before = np.append(0, np.cumsum(many))
+        joined = ids[np.repeat(start - before[:-1], many) + np.arange(before[-1])].tobytes()
+        cuts = (4 * before[ends]).tolist()
+        return [joined[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def _learn(self, new: set[str]) -> None:
         known = self.known
@@ -103,13 +129,13 @@ class WordEncoder:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+    def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of words of letters with a space before each, encoded many at a time."""
-        for i in range(0, len(words), 100):
-            found = self.tokenizer.encode(" " + " ".join(words[i:i + 100]), add_special_tokens=False)
-            ids = np.array(found.ids, dtype="<u4").tobytes()
-            ends = (np.flatnonzero(np.diff(found.word_ids, append=-1)) + 1).tolist()
-            yield from (ids[4 * a:4 * b] for a, b in zip([0, *ends], ends))
+        lines = [" " + " ".join(words[i:i + 100]) for i in range(0, len(words), 100)]
+        ids = np.frombuffer(b"".join(self._encode_each(lines)), "<u4")
+        starts = (4 * np.flatnonzero(self.spaced[ids])).tolist()
+        joined = ids.tobytes()
+        return [joined[a:b] for a, b in zip(starts, [*starts[1:], len(joined)])]
 
 
 @lru_cache(maxsize=1)
@@ -154,22 +180,31 @@ def write_token_packs(documents: DataFrame, path: str, tokenizer_file: str, end_
         encoder = encoder_of(shared.value[0])
         squeeze = zstandard.ZstdCompressor(level=3, dict_data=dictionary_of(shared.value[1]), write_content_size=True)
         part, packs, start = TaskContext.get().partitionId(), 0, 0
+        held: list[tuple[int | None, int, bytes]] = []  # id, number of token ids, frame
+
+        def closed() -> pa.RecordBatch:
+            names, sizes, frames = zip(*held)
+            known = [n for n in names if n is not None]
+            return pa.RecordBatch.from_pydict({
+                "part": pa.array([part], pa.int32()), "pack": pa.array([packs], pa.int32()),
+                "first_id": pa.array([min(known, default=None)], pa.int64()),
+                "last_id": pa.array([max(known, default=None)], pa.int64()),
+                "start": pa.array([start], pa.int64()), "n_ids": pa.array([sum(sizes)], pa.int64()),
+                "doc_ids": pa.array([names], pa.list_(pa.int64())),
+                "offsets": pa.array([np.cumsum([0, *map(len, frames)])], pa.list_(pa.int64())),
+                "frames": pa.array([b"".join(frames)], pa.binary()), "dictionary_hash": pa.array([digest])})
+
         for batch in batches:
-            for at in range(0, batch.num_rows, PACK_DOCUMENTS):
-                some = batch.slice(at, PACK_DOCUMENTS)
-                names = some.column("doc_id").to_pylist()
-                ids = [i + end for i in encoder.encode(some.column("text").to_pylist())]
-                frames = [squeeze.compress(i) for i in ids]
-                known = [n for n in names if n is not None]
-                offsets = np.cumsum([0, *map(len, frames)])
-                yield pa.RecordBatch.from_pydict({
-                    "part": pa.array([part], pa.int32()), "pack": pa.array([packs], pa.int32()),
-                    "first_id": pa.array([min(known, default=None)], pa.int64()),
-                    "last_id": pa.array([max(known, default=None)], pa.int64()),
-                    "start": pa.array([start], pa.int64()), "n_ids": pa.array([sum(map(len, ids)) // 4], pa.int64()),
-                    "doc_ids": pa.array([names], pa.list_(pa.int64())), "offsets": pa.array([offsets], pa.list_(pa.int64())),
-                    "frames": pa.array([b"".join(frames)], pa.binary()), "dictionary_hash": pa.array([digest])})
-                packs, start = packs + 1, start + sum(map(len, ids)) // 4
+            for some, texts in text_parts([batch]):
+                made = encoder.encode([t.decode() for t in texts])
+                for name, ids in zip(some.column("doc_id").to_pylist(), made):
+                    held.append((name, len(ids) // 4 + 1, squeeze.compress(ids + end)))
+                    if len(held) == PACK_DOCUMENTS or sum(len(f) for *_, f in held) >= PACK_BYTES:
+                        yield closed()
+                        packs, start = packs + 1, start + sum(n for _, n, _ in held)
+                        held.clear()
+        if held:
+            yield closed()
 
     (rows.repartitionByRange(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
      .sortWithinPartitions(F.col("doc_id").asc_nulls_last(), F.xxhash64("text"))
