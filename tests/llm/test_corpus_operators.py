@@ -11,6 +11,7 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from tracehound.llm import (
     class_lm, decontamination, exact_dedup, mixing, personal_data, repeats, sharding, simhash, token_packs, toxicity)
@@ -296,3 +297,7 @@ def test_toxicity_on_held_out_texts(spark, documents, nothing):
     assert sum((r.score >= 0.3) == (r.doc_id % 5 == 0) for r in held_out) >= 0.98 * len(held_out)
     assert toxicity.without_toxic(documents, labels.where("false")).count() == documents.count()
     assert toxicity.without_toxic(nothing, labels).columns == nothing.columns
+    # A column named like a label is an ordinary one.
+    clash = docs.withColumn("toxic", F.lit("no"))
+    kept = {r.doc_id for r in toxicity.without_toxic(clash, labels).collect()}
+    assert sum((i in kept) == (i % 5 != 0) for i in range(2000)) >= 0.98 * 2000

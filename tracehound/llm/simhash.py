@@ -201,7 +201,8 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     rows = stored(documents.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
     first = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "hash", "__row")
-    prints = with_fingerprints(rows.select("doc_id", F.xxhash64("text").alias("hash"), "__row", "text"), ["doc_id", "hash", "__row"])
+    prints = stored(with_fingerprints(rows.select("doc_id", F.xxhash64("text").alias("hash"), "__row", "text"),
+                                      ["doc_id", "hash", "__row"]), "numbered-fingerprints")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "distinct-fingerprints")
     kept = with_components(distinct).groupBy("component").agg(F.min("first").alias("first")).select("first.__row")
     return rows.join(kept, "__row", "left_semi").select(*documents.columns)

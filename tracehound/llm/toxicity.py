@@ -9,10 +9,11 @@ zero, so that the model does not learn to reject unlabelled toxic texts.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tracehound.llm.words import hashed_sample, plain_words, scan_texts
+from tracehound.llm.words import hashed_sample, plain_words, scan_texts, text_parts
 from tracehound.session import stored
 from tracehound.sources.tables import read_table
 
@@ -75,7 +76,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fit the model to ``documents`` (``doc_id, text``) and ``labels`` (``doc_id, toxic``).
 
     The class prior is the toxic share of the labelled rows. Without a confirmed toxic text
-    every text scores close to 0.
+    every text scores close to 0. Documents that share an id share its label; a null id has none.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     n, share = known.agg(F.count("*"), F.avg("toxic")).first()
@@ -92,7 +93,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     def distinct_words(texts):
         return [[sorted(set(plain_words(t))) for t in texts]]
 
-    sample = stored(scan_texts(documents.join(F.broadcast(chosen), "doc_id"), distinct_words, "words array<binary>",
+    sample = stored(scan_texts(documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), distinct_words, "words array<binary>",
                                ["toxic", "least"]), "toxicity-sample")
     sizes = sample.agg(F.sum("toxic").alias("p"), F.sum(1 - F.col("least")).alias("u")).first()
     if not sizes.p:
@@ -109,18 +110,27 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     listed = F.broadcast(sample.sparkSession.createDataFrame(list(number.items()), "word binary, number int"))
     rows = (sample.withColumn("row", F.monotonically_increasing_id())
             .select("row", "toxic", "least", F.explode_outer("words").alias("word")).join(listed, "word", "left")
-            .groupBy("row", "toxic", "least").agg(F.sort_array(F.collect_list("number")).alias("numbers"))
-            .orderBy("toxic", "least", "numbers").collect())
-    texts = [(r.toxic, r.least, np.array(r.numbers, dtype=np.int64)) for r in rows]
+            .groupBy("row", "toxic", "least").agg(F.sort_array(F.collect_list("number")).alias("numbers")).collect())
+    texts = [(t, least, np.array(numbers, dtype=np.int64)) for t, least, numbers in sorted((r.toxic, r.least, r.numbers) for r in rows)]
     weights, bias = fit_pu([x for t, _, x in texts if t], [x for _, least, x in texts if not least] or [np.empty(0)],
                            len(names), prior)
     return ToxicityModel({w: float(weights[i]) for w, i in number.items()}, bias)
 
 
-def with_toxicity(documents: DataFrame, model: ToxicityModel, keep: list[str], name: str = "score") -> DataFrame:
-    """The columns ``keep`` and the toxicity of every whole text, from 0 to 1; null counts as empty."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-    return scan_texts(documents, lambda texts: [[shared.value.score(t) for t in texts]], f"`{name}` double", keep)
+def toxicity_of(model: ToxicityModel, spark: SparkSession) -> Column:
+    """The toxicity of each row's whole ``text``, from 0 to 1; null counts as empty. Only texts go through Python."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def score(text: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_arrays([text], names=["text"])
+        return pa.array([shared.value.score(t) for _, texts in text_parts([batch]) for t in texts], pa.float64())
+
+    return F.arrow_udf(score, "double")("text")
+
+
+def with_toxicity(documents: DataFrame, model: ToxicityModel, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` and each document's ``score``."""
+    return documents.select(*keep, toxicity_of(model, documents.sparkSession).alias("score"))
 
 
 def learnable(labels: DataFrame) -> DataFrame:
@@ -131,8 +141,7 @@ def learnable(labels: DataFrame) -> DataFrame:
 def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the model does not reject, with their columns unchanged."""
     model = train_toxicity(documents.where(id_remainder(4) != 2), learnable(labels))
-    scored = with_toxicity(documents, model, documents.columns, "__toxicity")
-    return scored.where(F.col("__toxicity") < REJECT_FROM).drop("__toxicity")
+    return documents.where(toxicity_of(model, documents.sparkSession) < REJECT_FROM)
 
 
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
