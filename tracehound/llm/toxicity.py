@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -110,8 +111,11 @@ def train_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     listed = F.broadcast(sample.sparkSession.createDataFrame(list(number.items()), "word binary, number int"))
     rows = (sample.withColumn("row", F.monotonically_increasing_id())
             .select("row", "toxic", "least", F.explode_outer("words").alias("word")).join(listed, "word", "left")
-            .groupBy("row", "toxic", "least").agg(F.sort_array(F.collect_list("number")).alias("numbers")).collect())
-    texts = [(t, least, np.array(numbers, dtype=np.int64)) for t, least, numbers in sorted((r.toxic, r.least, r.numbers) for r in rows)]
+            .groupBy("row", "toxic", "least").agg(F.sort_array(F.collect_list("number")).alias("numbers")).toArrow())
+    lists = rows.column("numbers").combine_chunks()
+    numbers = np.split(lists.flatten().to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy())[:-1]) if len(lists) else []
+    texts = sorted(zip(rows.column("toxic").to_pylist(), rows.column("least").to_pylist(), numbers),
+                   key=lambda t: (t[0], t[1], t[2].tobytes()))
     weights, bias = fit_pu([x for t, _, x in texts if t], [x for _, least, x in texts if not least] or [np.empty(0)],
                            len(names), prior)
     return ToxicityModel({w: float(weights[i]) for w, i in number.items()}, bias)
