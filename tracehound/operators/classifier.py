@@ -56,12 +56,10 @@ def train_classifier(rows: DataFrame, seed: int = 42) -> PipelineModel:
     """Fit the pipeline on complete labelled rows; fail on more than two labels."""
     rows = rows.select(*FEATURE_NAMES, "label_name").persist()
     try:
+        labels = [r.label_name for r in rows.select("label_name").distinct().limit(3).collect()]
+        if len(labels) != 2:
+            raise ValueError(f"the classifier takes two labels, found {'more, such as ' if len(labels) > 2 else ''}{labels}")
         indexer = label_indexer().fit(rows)
-        if len(indexer.labels) > 2:
-            raise ValueError(f"the classifier takes two labels, found {len(indexer.labels)}: "
-                             f"{indexer.labels[:10]}")
-        if len(indexer.labels) < 2:
-            raise ValueError(f"the classifier needs two labels, found {indexer.labels}")
         finite = [f + FINITE_SUFFIX for f in FEATURE_NAMES]
         pipeline = Pipeline(stages=[indexer, finite_features(), feature_assembler(finite),
                                     category_indexer(), gbt(seed)])

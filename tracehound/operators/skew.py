@@ -47,3 +47,14 @@ def join_file_table(rows: DataFrame, table: DataFrame, key: str | list[str], how
         "_salt", F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in rows.columns]), F.lit(salts)))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted_rows.join(salted_table, keys + ["_salt"], how).drop("_salt")
+
+
+def join_small_table(rows: DataFrame, table: DataFrame, key: str | list[str], how: str = "inner",
+                     most_bytes: int = 64 << 20) -> DataFrame:
+    """Join many rows to a stored table that is nearly always small, without moving the rows.
+
+    The table's size is measured. Up to ``most_bytes`` (as text) it is broadcast; a larger one
+    is joined like any per-file table.
+    """
+    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return rows.join(F.broadcast(table), key, how) if size <= most_bytes else join_file_table(rows, table, key, how)

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracehound.functions.text import strip_blanks
-from tracehound.operators.skew import join_file_table
-from tracehound.session import reliable_checkpoint, work_path
+from tracehound.operators.skew import join_small_table
+from tracehound.session import stored
 from tracehound.sources.textfiles import first_lines, number_lines, qualified, read_lines
 
 # Flow CSV header names (blanks stripped) and the column name each one is read into.
@@ -33,10 +33,6 @@ FLOW_COLUMNS = ["source_ip", "destination_ip", "destination_port", "protocol", "
                 "bwd_packet_length_mean", "flow_iat_mean", "label"]
 
 
-class HeaderClashError(ValueError):
-    """A file's header names repeat once blanks are stripped (compared without case)."""
-
-
 # CSV as written by common tools: a quote inside a quoted field is doubled.
 CSV_OPTIONS = {"escape": '"'}
 
@@ -48,33 +44,38 @@ def _split_csv(line: Column, width: int) -> Column:
     return F.array(*[parsed.getField(f"c{i}") for i in range(width)])
 
 
-def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
-    """Every data line of the CSV files at ``path`` (a folder, or a list of files) as
-    file_name (relative to ``root``, by default the folder), line_no and one string
-    column per distinct header name (blanks stripped), bound by name per file.
+def csv_headers(spark: SparkSession, path: str | list[str], root: str | None = None, name_glob: str = "*") -> DataFrame:
+    """``file_name, header, names, accepted`` of the CSV files at ``path`` (a folder, or a list of
+    files) whose names match ``name_glob``.
 
-    Raises :class:`HeaderClashError` when a file's stripped names clash.
+    ``names`` are stripped of blanks. A file is not accepted if two of its names are then the
+    same, compared without case: its values can't be bound by name.
     """
     base = qualified(spark, root or (path if isinstance(path, str) else path[0].rsplit("/", 1)[0]))
-    read = read_lines(spark, path)
-    headers = first_lines(read, base).select("file_name", F.split(F.col("value"), ",", -1).alias("raw_names"))
-    headers = headers.select("file_name", F.transform("raw_names", strip_blanks).alias("names"))
-    headers = reliable_checkpoint(headers)
-    # Only summaries reach the driver: the distinct names, the widest header.
+    headers = first_lines(read_lines(spark, path, name_glob), base).select("file_name", F.col("value").alias("header"))
+    headers = headers.withColumn("names", F.transform(F.split("header", ",", -1), strip_blanks))
     lowered = F.transform("names", lambda n: F.lower(n))
-    clashing = headers.where(F.size(F.array_distinct(lowered)) != F.size("names")).select("file_name")
-    if n := clashing.count():
-        listed = work_path(spark, "header_clashes")
-        clashing.write.parquet(listed)
-        raise HeaderClashError(f"header names clash after stripping in {n} files, such as "
-                               f"{clashing.first().file_name!r}; all are listed in {listed}")
+    return stored(headers.withColumn("accepted", F.size(F.array_distinct(lowered)) == F.size("names")), "csv-headers")
+
+
+def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | None = None,
+                       headers: DataFrame | None = None, name_glob: str = "*") -> DataFrame:
+    """Every data line of the CSV files at ``path`` as file_name (relative to ``root``, by default
+    the folder), line_no and one string column per distinct header name (blanks stripped), bound by name per file.
+
+    ``headers`` are those of :func:`csv_headers`, read here if not given. Files that it does not
+    accept are left out; it names them.
+    """
+    base = qualified(spark, root or (path if isinstance(path, str) else path[0].rsplit("/", 1)[0]))
+    headers = (headers or csv_headers(spark, path, root, name_glob)).where("accepted").select("file_name", "names")
+    # Only summaries reach the driver: the distinct names, the widest header.
     # Files may spell a name in different case; the first spelling names the column.
     names = sorted(r.name for r in headers.select(F.explode("names").alias("name")).where("name != ''")
                    .groupBy(F.lower("name")).agg(F.min("name").alias("name")).collect())
     width = headers.agg(F.max(F.size("names"))).first()[0] or 1
-    data = number_lines(read, base).where(F.col("idx") >= 1).select(
+    data = number_lines(read_lines(spark, path, name_glob), base).where(F.col("idx") >= 1).select(
         "file_name", F.col("idx").alias("line_no"), _split_csv(F.col("value"), width).alias("fields"))
-    bound = join_file_table(data, headers, "file_name")
+    bound = join_small_table(data, headers, "file_name")
     picked = []
     for n in names:
         pos = F.array_position(F.transform("names", lambda x: F.lower(x)), F.lit(n.lower())).cast("int")
@@ -82,9 +83,10 @@ def read_csv_by_header(spark: SparkSession, path: str | list[str], root: str | N
     return bound.select("file_name", "line_no", *picked)
 
 
-def read_flow_csv(spark: SparkSession, path: str | list[str], root: str | None = None) -> DataFrame:
+def read_flow_csv(spark: SparkSession, path: str | list[str], root: str | None = None,
+                  headers: DataFrame | None = None, name_glob: str = "*") -> DataFrame:
     """Flow CSV files as text columns under our names; absent columns are NULL."""
-    raw = read_csv_by_header(spark, path, root)
+    raw = read_csv_by_header(spark, path, root, headers, name_glob)
     present = {c.lower() for c in raw.columns}
     cols = []
     for target in FLOW_COLUMNS:

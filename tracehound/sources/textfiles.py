@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from tracehound.operators.skew import join_small_table
+from tracehound.session import stored
 
-def read_lines(spark, path: str | list[str]) -> DataFrame:
+
+def read_lines(spark, path: str | list[str], name_glob: str = "*") -> DataFrame:
     """Lines of every file below ``path`` (a folder, a file, or a list of them; subfolders
-    included) with file path and split start."""
+    included) whose name matches ``name_glob``, with file path and split start."""
     paths = [path] if isinstance(path, str) else list(path)
-    return (spark.read.format("text").option("recursiveFileLookup", "true").load(paths)
+    reader = spark.read.format("text").option("recursiveFileLookup", "true").option("pathGlobFilter", name_glob)
+    return (reader.load(paths)
                  .select("value", F.col("_metadata.file_path").alias("path"),
                          F.col("_metadata.file_block_start").alias("block_start")))
 
@@ -38,18 +42,19 @@ def number_lines(lines: DataFrame, root: str) -> DataFrame:
     Lines of one split are read in order into one task, so an id that increases within
     a task orders them. Per split only its first id and line count are aggregated; a
     window over the splits of one file (a handful of rows) turns counts into offsets.
-    No file is ever sorted in a single task.
+    These offsets, two numbers for each split, go to the lines: no text is shuffled and no
+    file is sorted.
     """
+    split = F.xxhash64("path", "block_start").alias("split")
     seq = lines.withColumn("seq", F.monotonically_increasing_id())
     splits = seq.groupBy("path", "block_start").agg(F.min("seq").alias("first_seq"),
                                                     F.count(F.lit(1)).alias("n"))
     earlier = Window.partitionBy("path").orderBy("block_start").rowsBetween(
         Window.unboundedPreceding, -1)
-    splits = splits.withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
-    return seq.join(splits, ["path", "block_start"]).select(
-        relative_name(root).alias("file_name"),
-        (F.col("before") + F.col("seq") - F.col("first_seq")).cast("int").alias("idx"),
-        "value")
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    offsets = stored(splits.select(split, (before - F.col("first_seq")).alias("offset")), "split-offsets")
+    return join_small_table(seq.select("*", split), offsets, "split").select(
+        relative_name(root).alias("file_name"), (F.col("offset") + F.col("seq")).cast("int").alias("idx"), "value")
 
 
 def qualified(spark, path: str) -> str:
