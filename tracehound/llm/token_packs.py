@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -147,7 +148,8 @@ def encoder_of(definition: str) -> WordEncoder:
 def trained_dictionary(documents: DataFrame, definition: str) -> bytes:
     """A zstandard dictionary for the id arrays of short documents of this corpus."""
     texts = hashed_sample(documents, "doc_id", TRAINED_ON).where("length(text) BETWEEN 1 AND 20000").limit(2 * TRAINED_ON)
-    samples = WordEncoder(definition).encode([r.text for r in texts.select("text").toLocalIterator()])
+    encoder, rows = WordEncoder(definition), texts.select("text").toLocalIterator()
+    samples = [ids for some in iter(lambda: [r.text for r in islice(rows, 64)], []) for ids in encoder.encode(some)]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
     except (zstandard.ZstdError, ValueError):  # too few samples to learn from: they are the dictionary
