@@ -120,3 +120,21 @@ def detect_network(rows: DataFrame, key: str = "row_id", keep: list[str] | None
     model = forest.fit(with_z, z_names, key, rows=scaler.rows)
     scored = model.transform(with_z, z_names).drop(*z_names)
     return Detection(scored, model, scaler)
+
+
+def explained_flows(detection: Detection, typical: dict[str, float], key: str = "row_id") -> DataFrame:
+    """``main_feature, value, typical, score_without`` of each anomalous flow, beside its key and score.
+
+    Each feature in turn takes its ``typical`` value, and the forest that flagged the flow scores it again.
+    The feature whose change lowers the score most is the main one (the first of equal ones, to 9 decimals).
+    """
+    feats = flow_ops.FOREST_FEATURES
+    own = {f: F.round(detection.scaler.column(f), 9) for f in feats}
+    usual = {f: F.round(detection.scaler.column(f, F.lit(typical[f])), 9) for f in feats}
+    scores = {f"_without_{f}": detection.model.score_column(*[usual[g] if g == f else own[g] for g in feats]) for f in feats}
+    choices = F.array(*[F.struct(
+        F.round(f"_without_{f}", 9).alias("rounded"), F.lit(i).alias("place"), F.lit(f).alias("main_feature"), F.col(f).alias("value"),
+        F.lit(typical[f]).alias("typical"), F.col(f"_without_{f}").alias("score_without")) for i, f in enumerate(feats)])
+    lowest = F.array_min(choices)
+    return anomalies(detection.scored).withColumns(scores).withColumn("_main", lowest).select(
+        key, "isolation_score", "_main.main_feature", "_main.value", "_main.typical", "_main.score_without")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,13 +33,14 @@ class StandardizerModel:
         stds = tuple(float(row[f"s_{f}"] or 0.0) for f in features)
         return cls(tuple(features), means, stds, int(row["_rows"]))
 
-    def column(self, feature: str):
-        """The standardized expression for one feature; 0 for a constant feature."""
+    def column(self, feature: str, value: Column | None = None) -> Column:
+        """The standardized expression for one feature, or for ``value`` in its place; 0 for a constant feature."""
         i = self.features.index(feature)
         m, s = self.means[i], self.stddevs[i]
         if s == 0.0:
             return F.lit(0.0)
-        return (F.col(feature).cast("double") - F.lit(m)) / F.lit(s)
+        x = F.col(feature) if value is None else value
+        return (x.cast("double") - F.lit(m)) / F.lit(s)
 
     def transform(self, df: DataFrame, suffix: str = "") -> DataFrame:
         """Standardize the features, in place or into ``<feature><suffix>`` columns."""

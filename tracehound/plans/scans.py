@@ -11,6 +11,7 @@ from tracehound.operators import detect, reports, weblog
 from tracehound.operators import flows as flow_ops
 from tracehound.operators.grouped_isolation import GroupedIsolationForest
 from tracehound.operators.isolation import IsolationForest, anomaly_label
+from tracehound.operators.middle import middle_values
 from tracehound.operators.skew import join_file_table
 from tracehound.plans.uploads import parseable_files
 from tracehound.session import reliable_checkpoint, stored, work_path
@@ -71,6 +72,16 @@ def scan_flow_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.anomalies(scored).select(*SCAN_FLOW_COLUMNS)
 
 
+def explain_flow_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every anomalous flow, the packet feature that made it stand out."""
+    detection = flow_detection(spark, tables_dir)
+    typical = middle_values(detection.scored.select(*flow_ops.FOREST_FEATURES), flow_ops.FOREST_FEATURES)
+    if not typical:
+        return spark.createDataFrame([], "row_id bigint, isolation_score double, main_feature string, value double, "
+                                         "typical double, score_without double")
+    return detect.explained_flows(detection, typical)
+
+
 def isolation_forest_fit(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit both forests, save them as reusable model tables, and return their nodes."""
     out = out_dir or work_path(spark, "isolation_forests")
