@@ -100,6 +100,21 @@ def test_trie_join_finds_what_comparing_all_pairs_finds():
     assert (simhash.join_tries(values, np.zeros(len(values), int), 4) == want.root).all()
 
 
+def test_links_over_all_pairs_of_bit_ranges(spark, monkeypatch):
+    rng = np.random.default_rng(9)
+    centres = rng.integers(0, 2**64, 60, dtype=np.uint64)
+    flips = [sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 5), replace=False)) for _ in range(400)]
+    values = np.unique(np.concatenate([centres[rng.integers(0, 60, 400)] ^ np.array(flips, dtype=np.uint64), [np.uint64(0)]]))
+    want = simhash.Links(len(values))
+    want.add(*np.nonzero(np.bitwise_count(values[:, None] ^ values) <= 4))
+    prints = stored(spark.createDataFrame([(v,) for v in values.view(np.int64).tolist()], "fingerprint long"), "made-up-fingerprints")
+    for group in (50_000, 3):  # whole groups, and groups joined slice by slice
+        monkeypatch.setattr(simhash, "GROUP", group)
+        got = dict(simhash.with_components(prints).select("fingerprint", "component").collect())
+        names = [got[v] for v in values.view(np.int64).tolist()]
+        assert len(set(zip(names, want.root.tolist()))) == len(set(names)) == len(set(want.root.tolist()))
+
+
 def test_language_model(documents, texts, nothing):
     model, counts = class_lm.train_class_model(documents, 2)
     tokens = {i: [*(t or "").encode().lower().split(), None] for i, t in texts.items()}
@@ -187,7 +202,8 @@ def test_mixing(documents, texts, nothing):
         by_source[source[u.row]] += u.words
     goals = {t.source: t for t in targets.collect()}
     assert all(taken[r] <= 3 * size[r] for r in taken)
-    assert all(by_source[s] == round(t.target) for s, t in goals.items())
+    # Blocks of so small a mix are single words, and golden-ratio points stray by a few of them.
+    assert all(abs(by_source[s] - t.target) <= 4 for s, t in goals.items())
     assert math.isclose(sum(t.target for t in goals.values()), sum(size.values()))
     assert all(t.target <= 3 * t.source_size for t in goals.values())
     mixed = mixing.mixed_documents(documents)
@@ -196,6 +212,18 @@ def test_mixing(documents, texts, nothing):
     assert mixing.mixed_documents(nothing).count() == 0
 
 
+def test_the_schedule_decides_what_the_mix_takes(spark, monkeypatch):
+    rows = stored(spark.range(300).selectExpr("id AS row", "id AS doc_id", "concat('s', id % 3) AS source", "40L AS size"), "mix-slots")
+    taken = lambda: {r.source: r.words for r in mixing.schedule(rows)[0].join(rows, "row").groupBy("source").agg(
+        F.sum("words").alias("words")).collect()}
+    assert {s: round(n / 2000) for s, n in taken().items()} == {"s0": 1, "s1": 2, "s2": 3}
+    mixed = mixing.mixed_documents(rows.selectExpr("doc_id", "source", "repeat('word ', 40) AS text")).collect()
+    for at in range(0, len(mixed) - 60, 60):  # every stretch of the mix holds the sources by weight
+        assert abs(sum(r.source == "s2" for r in mixed[at:at + 60]) - 30) <= 6
+    monkeypatch.setattr(mixing, "golden_point", lambda i: F.lit(0.1))
+    assert taken() == {"s0": 12000}
+
+
 def test_token_packs(spark, documents, texts, nothing):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

@@ -1,13 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints and a binary trie self-join.
 
-Fingerprints that differ in few bits agree in at least one of a few bit ranges. For each range
-the fingerprints are turned so that it leads; those that share it form a trie. The join walks
+Fingerprints that differ in few bits agree in at least two of a few bit ranges. For each pair of
+ranges the bits are reordered so that it leads; fingerprints that share it form a trie. The join walks
 the trie against itself: pairs of nodes advance together bit by bit, carry the number of bits
 that differ so far, and are dropped once it exceeds the limit.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -121,48 +123,62 @@ def split_nodes(values: np.ndarray, start: np.ndarray, end: np.ndarray, mask: np
     return low
 
 
-def bit_ranges(distance: int) -> list[tuple[int, int]]:
-    """``(first bit, bits)`` of ranges of which at least one agrees within ``distance`` bits."""
-    cuts = np.linspace(0, 64, distance + 2).astype(int).tolist()
-    return [(a, b - a) for a, b in zip(cuts, cuts[1:])]
+def range_pairs(distance: int) -> list[list[tuple[int, int]]]:
+    """Pairs of bit ranges, ``(lowest bit, bits)``, of which at least one agrees within ``distance`` bits.
+
+    As many differing bits spoil at most ``distance`` of ``distance + 2`` ranges, so two are left.
+    """
+    cuts = np.linspace(0, 64, distance + 3).astype(int).tolist()
+    return [list(pair) for pair in combinations([(a, b - a) for a, b in zip(cuts, cuts[1:])], 2)]
+
+
+def leading(values: np.ndarray, pair: list[tuple[int, int]]) -> np.ndarray:
+    """The fingerprints with their bits reordered: those of ``pair`` first, then all others."""
+    (low, low_bits), (high, high_bits) = pair
+    others = [(0, low), (low + low_bits, high - low - low_bits), (high + high_bits, 64 - high - high_bits)]
+    made = np.zeros_like(values)
+    for at, bits in [*pair, *others]:
+        if bits:
+            made = (made << np.uint64(bits)) | ((values >> np.uint64(at)) & np.uint64((1 << bits) - 1))
+    return made
 
 
 def near_links(fingerprints: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """``a, b``: links that connect all distinct fingerprints within ``distance`` bits.
 
     ``fingerprints`` is a stored column ``fingerprint``. Links between members of a group are
-    not all listed, only enough of them to connect it, so large groups stay small. A range
-    value that very many fingerprints share is cut into slices, and each pair of slices is
-    joined by itself.
+    not all listed, only enough of them to connect it, so large groups stay small. A pair's
+    value that very many fingerprints share is cut into slices, and any two slices are joined
+    by themselves.
     """
-    n = fingerprints.count()
-    groups = max(1, (distance + 1) * n // GROUP)
-    ranges = bit_ranges(distance)
+    pairs = range_pairs(distance)
+    groups = max(1, len(pairs) * fingerprints.count() // GROUP)
+    bits_of = lambda at, bits: F.shiftrightunsigned("fingerprint", at).bitwiseAND((1 << bits) - 1)
     turned = fingerprints.select("fingerprint", F.posexplode(F.array(*[
-        F.shiftrightunsigned("fingerprint", 64 - first - bits).bitwiseAND((1 << bits) - 1) for first, bits in ranges
-    ])).alias("range", "lead"))
-    # At most (distance + 1) * 2^13 range values exist; those above the group size are sliced.
-    crowded = (turned.groupBy("range", "lead").count().where(F.col("count") > GROUP)
-               .select("range", "lead", F.ceil(F.col("count") / GROUP).cast("int").alias("slices")))
-    sliced = (turned.join(F.broadcast(crowded), ["range", "lead"], "left")
+        F.shiftleft(bits_of(*a), b[1]).bitwiseOR(bits_of(*b)) for a, b in pairs])).alias("pair", "lead"))
+    # Only values of more than a whole group are listed, which few of the 2^21 or so of each pair can be.
+    crowded = (turned.groupBy("pair", "lead").count().where(F.col("count") > GROUP)
+               .select("pair", "lead", F.ceil(F.col("count") / GROUP).cast("int").alias("slices")))
+    sliced = (turned.join(F.broadcast(crowded), ["pair", "lead"], "left")
               .withColumn("slices", F.coalesce("slices", F.lit(1)))
               .withColumn("slice", F.pmod(F.xxhash64("fingerprint"), F.col("slices")).cast("int"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
               .withColumn("low", F.least("slice", "other")).withColumn("high", F.greatest("slice", "other")))
     grouped = sliced.select(
-        F.when(F.col("slices") == 1, F.pmod(F.xxhash64("range", "lead"), F.lit(groups)))
-        .otherwise(F.xxhash64("range", "lead", "low", "high")).alias("group"),
-        "range", "lead", "low", "high", "fingerprint")
+        F.when(F.col("slices") == 1, F.pmod(F.xxhash64("pair", "lead"), F.lit(groups)))
+        .otherwise(F.xxhash64("pair", "lead", "low", "high")).alias("group"),
+        "pair", "lead", "low", "high", "fingerprint")
 
     def join(table: pa.Table) -> pa.Table:
         columns = {c: table.column(c).to_numpy() for c in table.column_names}
-        value = columns["fingerprint"].view(np.uint64)
-        turn = np.array([first for first, _ in ranges], dtype=np.uint64)[columns["range"]]
-        value = np.where(turn > 0, (value << turn) | (value >> ((np.uint64(64) - turn) % np.uint64(64))), value)
-        order = np.lexsort([value, columns["high"], columns["low"], columns["lead"], columns["range"]])
-        keys = np.stack([columns[c][order].astype(np.int64) for c in ("range", "lead", "low", "high")])
+        value = columns["fingerprint"].view(np.uint64).copy()
+        for number, pair in enumerate(pairs):
+            own = columns["pair"] == number
+            value[own] = leading(value[own], pair)
+        order = np.lexsort([value, columns["high"], columns["low"], columns["lead"], columns["pair"]])
+        keys = np.stack([columns[c][order].astype(np.int64) for c in ("pair", "lead", "low", "high")])
         tries = np.cumsum(np.any(np.diff(keys, axis=1, prepend=keys[:, :1]) != 0, axis=0))
-        root = join_tries(value[order], tries, distance, min(bits for _, bits in ranges))
+        root = join_tries(value[order], tries, distance, min(a[1] + b[1] for a, b in pairs))
         own = columns["fingerprint"][order]
         linked = np.flatnonzero(root != np.arange(len(root)))
         return pa.table({"a": own[linked], "b": own[root[linked]]})
