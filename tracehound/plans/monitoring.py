@@ -1,6 +1,6 @@
 """Jobs that tell how far the detectors can be trusted: the classifier on flows it never saw,
 the forest against attack labels, drift of live flows, attack shares of uploads scored with a
-saved classifier, and stream files that were sent twice."""
+saved classifier, stream files that were sent twice, and stream files beside earlier captures."""
 
 from __future__ import annotations
 
@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tracehound.operators import classifier, flows
+from tracehound.operators import classifier, distance, flows
 from tracehound.operators.drift import stability_index
 from tracehound.operators.skew import join_file_table
 from tracehound.plans.classifier import (
     STREAM_COMPLETE_FLOWS_SQL, stream_complete_flows, trained_model, training_rows)
-from tracehound.plans.flows import DROP_INCOMPLETE_FLOWS_SQL
+from tracehound.plans.flows import DROP_INCOMPLETE_FLOWS_SQL, FLOW_FEATURES_SQL_CTE, number_sql
 from tracehound.plans.scans import flow_detection
+from tracehound.session import stored
 from tracehound.sources.tables import read_table
 from tracehound.sources.uploads import upload_mode
 from tracehound.streaming.alerts import STREAM_FIELDS
@@ -105,6 +106,35 @@ def resent_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("drop_id") != F.col("original_drop_id")).select("drop_id", "original_drop_id", "rows")
 
 
+def stream_files_against_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each stream file's values are from the latest capture its sensor had uploaded before.
+
+    One row per file and feature. The distance is the largest difference between the shares of
+    values up to any number, from 0 (same distribution) to 1; NULL without values to compare.
+    """
+    flow_rows, stream_flows = (read_table(spark, tables_dir, t) for t in ("flow_rows", "stream_flows"))
+    uploads, drops = (read_table(spark, tables_dir, t) for t in ("capture_files", "stream_drops"))
+    captures = uploads.join(flow_rows.select("file_id").distinct(), "file_id", "left_semi").where(
+        F.contains("file_name", F.lit("_"))).select(
+        F.substring_index("file_name", "_", 1).alias("sensor"), F.col("uploaded_at").alias("at"),
+        F.lit(None).cast("bigint").alias("drop_id"), "file_id")
+    arrived = drops.select(
+        F.when(F.contains("file_name", F.lit("/")), F.substring_index("file_name", "/", 1)).alias("sensor"),
+        F.col("arrived_at").alias("at"), "drop_id", F.lit(None).cast("bigint").alias("file_id"))
+    # In order of time, a capture comes before the files that arrive in the same instant.
+    so_far = Window.partitionBy("sensor").orderBy("at", F.col("file_id").isNull(), "file_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    chosen = stored(captures.unionByName(arrived).withColumn("baseline", F.last("file_id", ignorenulls=True).over(so_far))
+                    .where("drop_id IS NOT NULL").select(F.col("drop_id").alias("file"), "baseline"), "baselines")
+    live = distance.value_counts(flows.with_features(stream_flows, ["drop_id"]), "drop_id", flows.FEATURE_NAMES)
+    known = distance.value_counts(flows.with_features(flow_rows, ["file_id"]), "file_id", flows.FEATURE_NAMES)
+    found = distance.largest_distances(live.withColumnRenamed("drop_id", "file"), known.withColumnRenamed("file_id", "baseline"),
+                                       chosen.where("baseline IS NOT NULL"))
+    features = F.explode(F.array(*[F.lit(f) for f in flows.FEATURE_NAMES]))
+    return chosen.withColumn("feature", features).join(found, ["file", "feature"], "left").select(
+        F.col("file").alias("drop_id"), "feature", F.col("baseline").alias("baseline_file_id"), "distance")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB check SQL over the input tables registered as views under their names.
 # ---------------------------------------------------------------------------
@@ -146,3 +176,26 @@ WITH content AS (
     PARTITION BY header, content ORDER BY arrived_at, drop_id) AS original_drop_id
   FROM stream_drops JOIN content USING (drop_id))
 SELECT drop_id, original_drop_id, rows FROM files WHERE drop_id <> original_drop_id"""
+
+_STREAM_FEATURES = ", ".join(f"{number_sql(raw)} AS {name}" for name, raw in flows.CLASSIFIER_FEATURES.items())
+
+STREAM_FILES_AGAINST_BASELINE_SQL = FLOW_FEATURES_SQL_CTE + f"""
+, captures AS (
+  SELECT file_id, uploaded_at, split_part(file_name, '_', 1) AS sensor FROM capture_files
+  WHERE contains(file_name, '_') AND file_id IN (SELECT file_id FROM flow_rows))
+, chosen AS (
+  SELECT drop_id, max({{'at': uploaded_at, 'id': file_id}}).id AS file_id FROM stream_drops LEFT JOIN captures
+    ON contains(file_name, '/') AND split_part(file_name, '/', 1) = sensor AND uploaded_at <= arrived_at GROUP BY drop_id)
+, sf AS (SELECT drop_id, {_STREAM_FEATURES} FROM stream_flows)
+, bf AS (SELECT drop_id, ff.* FROM chosen JOIN ff USING (file_id))
+, vals AS (
+  {" UNION ALL ".join(f"SELECT drop_id, '{f}' AS feature, {f} AS value, {own} AS own FROM {t}"
+                      for f in flows.FEATURE_NAMES for t, own in (("sf", 1), ("bf", 0)))})
+, shares AS (
+  SELECT drop_id, feature, sum(own) OVER upto / nullif(sum(own) OVER every, 0) AS p,
+    sum(1 - own) OVER upto / nullif(sum(1 - own) OVER every, 0) AS q
+  FROM vals WHERE value IS NOT NULL AND NOT isnan(value)
+  WINDOW upto AS (PARTITION BY drop_id, feature ORDER BY value), every AS (PARTITION BY drop_id, feature))
+, apart AS (SELECT drop_id, feature, max(abs(p - q)) AS distance FROM shares GROUP BY drop_id, feature)
+SELECT drop_id, feature, file_id AS baseline_file_id, distance
+FROM chosen CROSS JOIN (SELECT unnest({flows.FEATURE_NAMES}) AS feature) LEFT JOIN apart USING (drop_id, feature)"""

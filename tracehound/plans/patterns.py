@@ -1,11 +1,12 @@
-"""Patterns of web traffic: pages, regular callers and attacking networks."""
+"""Patterns of web traffic: pages, page sequences, regular callers, attacking networks and levels."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracehound.operators import callers, networks, templates, weblog
+from tracehound.operators import callers, levels, networks, sequences, templates, weblog
 from tracehound.plans.weblog import PARSE_LOG_TIME_SQL
+from tracehound.session import stored
 from tracehound.sources.tables import read_spread
 
 
@@ -28,6 +29,16 @@ def failing_networks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return networks.heavy_networks(_requests(spark, tables_dir, "ip", "status"))
 
 
+def attack_url_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of three pages that attacking sessions hold, with how many other sessions hold them too."""
+    return sequences.attack_sequences(stored(_requests(spark, tables_dir, "ip", "ts", "url", "status"), "requests"))
+
+
+def traffic_level_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of hours with about the same traffic; each start is a move to another level."""
+    return levels.level_changes(_requests(spark, tables_dir, "ts"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB check SQL over the input tables registered as views under their names.
 # ---------------------------------------------------------------------------
