@@ -15,7 +15,7 @@ from tracehound.plans.classifier import (
     STREAM_COMPLETE_FLOWS_SQL, stream_complete_flows, trained_model, training_rows)
 from tracehound.plans.flows import DROP_INCOMPLETE_FLOWS_SQL, FLOW_FEATURES_SQL_CTE, number_sql
 from tracehound.plans.scans import flow_detection
-from tracehound.session import stored
+from tracehound.session import stored, work_path
 from tracehound.sources.tables import read_table
 from tracehound.sources.uploads import upload_mode
 from tracehound.streaming.alerts import STREAM_FIELDS
@@ -106,6 +106,43 @@ def resent_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("drop_id") != F.col("original_drop_id")).select("drop_id", "original_drop_id", "rows")
 
 
+def retrain_flow_classifier(spark: SparkSession, tables_dir: str, models_dir: str | None = None,
+                            judged_hours: int = 72) -> DataFrame:
+    """Retrain the flow classifier with labelled live flows and use it only if it is better.
+
+    Both models predict the live flows of the last ``judged_hours``, which neither was trained on;
+    files sent again count once. One row per model: what it was trained on and how many of the judged
+    flows it got right. The model in use is saved as ``<models_dir>/current``, where scoring jobs load
+    it; a model it replaced is first saved as ``<models_dir>/replaced`` and can be restored from there.
+    """
+    models = (models_dir or work_path(spark, "flow_classifiers")).rstrip("/")
+    path, current = trained_model(spark, tables_dir, f"{models}/current")
+    known = training_rows(spark, tables_dir).select(*flows.FEATURE_NAMES, "label_name")
+    drops = read_table(spark, tables_dir, "stream_drops")
+    newest = drops.agg(F.unix_micros(F.max("arrived_at"))).first()[0]
+    age = F.lit(newest).cast("bigint") - F.unix_micros("arrived_at")
+    files = drops.join(resent_drops(spark, tables_dir), "drop_id", "left_anti").select(
+        "drop_id", (age < judged_hours * 3_600_000_000).alias("judged"))
+    live = stored(join_file_table(stream_complete_flows(spark, tables_dir).where("label_name IS NOT NULL"), files, "drop_id")
+                  .select(*flows.FEATURE_NAMES, "label_name", "judged"), "live-flows")
+    judged, added = live.where("judged").drop("judged"), live.where("NOT judged").drop("judged")
+    candidate = classifier.train_classifier(known.unionByName(added))
+
+    def right(model) -> int:
+        names = F.array(*[F.lit(label) for label in classifier.labels_of(model)])
+        return classifier.classify(model, judged).where(
+            F.element_at(names, F.col("prediction").cast("int") + 1) == F.col("label_name")).count()
+
+    trained, scores = known.count(), (right(current), right(candidate))
+    better = scores[1] > scores[0]
+    if better:
+        classifier.save_model(current, f"{models}/replaced")
+        classifier.save_model(candidate, path)
+    rows = [("current", trained, judged.count(), scores[0], not better),
+            ("candidate", trained + added.count(), judged.count(), scores[1], better)]
+    return spark.createDataFrame(rows, "model string, training_rows bigint, judged_rows bigint, correct bigint, in_use boolean")
+
+
 def stream_files_against_baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far each stream file's values are from the latest capture its sensor had uploaded before.
 
