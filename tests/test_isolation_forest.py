@@ -29,6 +29,16 @@ def test_two_rows_split_at_root():
     assert sorted((n[1], n[4]) for n in nodes if n[2] == -1) == [(2, 1), (3, 1)]
 
 
+def test_counted_rows_grow_the_same_tree_as_repeated_rows():
+    # Made-up rows: many equal ones, two features.
+    rng = np.random.default_rng(5)
+    x = np.round(rng.normal(size=(256, 2)), 1)
+    distinct, counts = np.unique(x, axis=0, return_counts=True)
+    assert len(distinct) < len(x)
+    for tree in range(5):
+        assert repr(grow_tree(tree, x, 42, 8)) == repr(grow_tree(tree, distinct, 42, 8, counts))
+
+
 def _brute_force_scores(rows, hashes, trees, psi_max, seed):
     """Pool, membership, growth and a per-row walk, written out directly."""
     keys = sorted(rows, key=lambda k: (hashes[k], k))[: trees * psi_max]

@@ -5,13 +5,12 @@ psi), then ranked by hash inside the group; the first L ranks form the pool. The
 sees about 2L rows per group however large the group. Groups that by chance keep fewer
 than min(n_g, L) rows are redone with every row kept, so the pool is always exact.
 
-Trees: one grouped map per group; it receives the group's pool once and grows every
-tree of that group, with the same draws as :mod:`tracehound.operators.isolation`.
-
-Scoring: rows (or distinct feature tuples with a weight) are split into buckets of at
-most ``rows_per_task`` per group, the group's node table is replicated to each of its
-buckets, and a cogrouped map scores each bucket with its forest. A group holding a third
-of all rows is therefore spread over many tasks.
+Trees and scores: rows (or distinct feature tuples with a weight) are split into buckets of
+at most ``rows_per_task`` per group, and the group's pool is replicated to each of its buckets.
+A cogrouped map grows the group's trees from the pool, with the same draws as
+:mod:`tracehound.operators.isolation`, and scores its bucket with them: a pool is smaller than
+its forest, so no forest is stored or sent. A group holding a third of all rows is therefore
+spread over many tasks.
 """
 
 from __future__ import annotations
@@ -57,74 +56,51 @@ class GroupedIsolationForest:
             ranked = ranked.where(~F.col(group).isin(short_ids)).unionByName(redo)
         return ranked.withColumn("_pool", F.least(F.col("n"), F.lit(limit))).drop("n", "_h")
 
-    def fit_pool(self, pool: DataFrame, group: str, features: list[str], key: str) -> DataFrame:
-        """The node table of every group's forest:
-        (group, tree, node, feature, threshold, size, psi).
+    def fit_score(self, pool: DataFrame, data: DataFrame, group: str, features: list[str],
+                  rows_per_task: int = 500_000) -> DataFrame:
+        """``data`` with an ``isolation_score`` column, each row scored by the forest of its
+        group, grown from the group's ``pool`` (see :meth:`sample`).
 
-        One grouped map per group: its pool (at most trees x psi rows) arrives once and
-        all its trees are grown from it; tree t takes pool ranks (t * psi + j) mod P.
+        Tree t takes pool ranks (t * psi + j) mod P. Equal rows are counted, so a tree
+        handles each distinct row once.
         """
-        trees, psi_max, seed = self.num_trees, self.sample_size, self.seed
-        rows = pool.select(group, key, "_rank", "_pool",
-                           *[F.col(f).cast("double").alias(f) for f in features])
-        schema = f"{group} long, tree int, node int, feature int, threshold double, size int, psi int"
-
-        def grow_all(part: pd.DataFrame) -> pd.DataFrame:
-            part = part.sort_values("_rank", kind="mergesort")
-            size = int(part["_pool"].iloc[0])
-            psi = min(psi_max, size)
-            x_all = part[features].to_numpy(dtype=float)
-            keys = part[key].to_numpy()
-            out = []
-            for tree in range(trees):
-                members = (tree * psi + np.arange(psi)) % size
-                members = members[np.argsort(keys[members], kind="mergesort")]
-                out.extend(grow_tree(tree, x_all[members], seed, depth_limit(psi)))
-            nodes = pd.DataFrame(out, columns=["tree", "node", "feature", "threshold", "size"])
-            nodes.insert(0, group, part[group].iloc[0])
-            nodes["psi"] = psi
-            return nodes
-
-        # The pools are small, so adaptive execution would merge them into one task and
-        # grow every forest serially; an explicit partition count keeps groups spread.
-        spread_to = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(spread_to, group).groupBy(group).applyInPandas(grow_all, schema)
-
-    def score(self, nodes: DataFrame, data: DataFrame, group: str, features: list[str],
-              rows_per_task: int = 500_000) -> DataFrame:
-        """``data`` with an ``isolation_score`` column, each row scored by its group's forest."""
         counts = data.groupBy(group).agg(
             F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(rows_per_task))).cast("int").alias("_buckets"))
         salted = data.join(counts, group).withColumn(
             "_bucket", F.pmod(F.xxhash64(*[F.col(f) for f in features]), F.col("_buckets")).cast("int")
         ).drop("_buckets")
-        copies = nodes.join(counts, group).withColumn(
-            "_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
+        copies = pool.select(group, "_rank", "_pool", *[F.col(f).cast("double").alias(f) for f in features]).join(
+            counts, group).withColumn("_bucket", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))).drop("_buckets")
         out_schema = salted.drop("_bucket").schema.add("isolation_score", "double")
         names = [f.name for f in out_schema.fields]
-        num_trees = self.num_trees
+        trees, psi_max, seed = self.num_trees, self.sample_size, self.seed
 
-        def score_bucket(rows: pd.DataFrame, forest: pd.DataFrame) -> pd.DataFrame:
-            rows = rows.drop(columns=["_bucket"])
+        def score_bucket(rows: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
             if rows.empty:
                 return pd.DataFrame(columns=names)
-            if forest.empty:
-                rows["isolation_score"] = 0.5
-                return rows[names]
-            psi = int(forest["psi"].iloc[0])
+            members = members.sort_values("_rank", kind="mergesort")
+            size = int(members["_pool"].iloc[0])
+            psi = min(psi_max, size)
             depth = depth_limit(psi)
+            distinct, which = np.unique(members[features].to_numpy(dtype=float), axis=0, return_inverse=True)
+            nodes = []
+            for tree in range(trees):
+                counts = np.bincount(which[(tree * psi + np.arange(psi)) % size], minlength=len(distinct))
+                held = np.flatnonzero(counts)
+                nodes.extend(grow_tree(tree, distinct[held], seed, depth, counts[held]))
+            t, i, feature, threshold, count = (np.array(c) for c in zip(*nodes))
             width = 2 ** (depth + 1)
-            feat = np.full((num_trees, width), -1, dtype=np.int32)
-            thr = np.zeros((num_trees, width))
-            size = np.zeros((num_trees, width))
-            t, i = forest["tree"].to_numpy(), forest["node"].to_numpy()
-            feat[t, i] = forest["feature"].to_numpy()
-            thr[t, i] = np.nan_to_num(forest["threshold"].to_numpy())
-            size[t, i] = forest["size"].to_numpy()
-            scorer = _Scorer((feat, thr, size), psi, num_trees, depth)
-            rows["isolation_score"] = scorer.score(rows[features].to_numpy(dtype=float))
-            return rows[names]
+            feat = np.full((trees, width), -1, dtype=np.int32)
+            thr = np.zeros((trees, width))
+            sizes = np.zeros((trees, width))
+            feat[t, i], thr[t, i], sizes[t, i] = feature, np.nan_to_num(threshold), count
+            scorer = _Scorer((feat, thr, sizes), psi, trees, depth)
+            return rows.assign(isolation_score=scorer.score(rows[features].to_numpy(dtype=float)))[names]
 
+        # The pools are small, so adaptive execution would merge them into one task and
+        # grow every forest serially; an explicit partition count keeps groups spread.
+        spread_to = 2 * data.sparkSession.sparkContext.defaultParallelism
+        salted, copies = (df.repartition(spread_to, group, "_bucket") for df in (salted, copies))
         return (salted.groupBy(group, "_bucket")
                       .cogroup(copies.groupBy(group, "_bucket"))
                       .applyInPandas(score_bucket, out_schema))

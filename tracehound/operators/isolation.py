@@ -47,31 +47,39 @@ def depth_limit(psi: int) -> int:
     return int(math.ceil(math.log2(max(psi, 2))))
 
 
-def grow_tree(tree: int, x: np.ndarray, seed: int, max_depth: int) -> list[tuple]:
-    """Grow one isolation tree on the rows of ``x``; return its node rows.
+def grow_tree(tree: int, x: np.ndarray, seed: int, max_depth: int, counts: np.ndarray | None = None) -> list[tuple]:
+    """Grow one isolation tree on the rows of ``x``, each there ``counts`` times (once by
+    default); return its node rows. The order of the rows makes no difference.
 
     A node splits on a random non-constant feature at a threshold uniform in
     [min, max); rows at or below go left. It stops at the depth limit, at one row,
-    or when all its rows are equal.
+    or when all its rows are equal. Most nodes hold a few rows, which plain lists
+    handle several times faster than arrays.
     """
     rng = np.random.default_rng([seed, tree])
+    columns = x.T.tolist()
+    counts = [1] * len(x) if counts is None else counts.tolist()
     nodes = []
-    stack = [(1, 0, np.arange(len(x)))]
+    stack = [(1, 0, list(range(len(x))))]
     while stack:
-        node, depth, idx = stack.pop()
-        size = len(idx)
-        part = x[idx]
-        lo, hi = part.min(axis=0), part.max(axis=0)
-        varying = np.flatnonzero(hi > lo)
-        if depth >= max_depth or size <= 1 or len(varying) == 0:
+        node, depth, rows = stack.pop()
+        size = sum([counts[i] for i in rows])
+        varying = []
+        if depth < max_depth and len(rows) > 1:
+            for f, column in enumerate(columns):
+                values = [column[i] for i in rows]
+                lo, hi = min(values), max(values)
+                if hi > lo:
+                    varying.append((f, lo, hi))
+        if not varying:
             nodes.append((tree, node, -1, float("nan"), size))
             continue
-        f = int(varying[rng.integers(len(varying))])
-        thr = float(rng.uniform(lo[f], hi[f]))
+        f, lo, hi = varying[rng.integers(len(varying)) if len(varying) > 1 else 0]
+        thr = lo + (hi - lo) * rng.random()
         nodes.append((tree, node, f, thr, size))
-        left = part[:, f] <= thr
-        stack.append((2 * node + 1, depth + 1, idx[~left]))
-        stack.append((2 * node, depth + 1, idx[left]))
+        column = columns[f]
+        stack.append((2 * node + 1, depth + 1, [i for i in rows if not column[i] <= thr]))
+        stack.append((2 * node, depth + 1, [i for i in rows if column[i] <= thr]))
     return nodes
 
 
@@ -79,7 +87,8 @@ class _Scorer:
     """Vectorised path lengths over all trees at once: depth-limit steps of array lookups."""
 
     def __init__(self, arrays, psi: int, num_trees: int, max_depth: int):
-        self.feat, self.thr, self.size = arrays
+        self.feat, self.thr, size = arrays
+        self.size = size.astype(np.int64)
         self.psi, self.num_trees, self.max_depth = psi, num_trees, max_depth
 
     def score(self, x: np.ndarray) -> np.ndarray:
@@ -96,11 +105,13 @@ class _Scorer:
         for _ in range(self.max_depth):
             f = self.feat[trees, node]
             inner = f >= 0
+            if not inner.any():
+                break
             value = x[rows, np.maximum(f, 0)]
             right = (value > self.thr[trees, node]).astype(np.int64)
             node = np.where(inner, 2 * node + right, node)
             depth = depth + inner
-        h = depth + average_path_length(self.size[trees, node])
+        h = depth + average_path_length(np.arange(self.psi + 1))[self.size[trees, node]]
         return np.power(2.0, -h.mean(axis=1) / c_psi)
 
 

@@ -12,9 +12,8 @@ from tracehound.operators import flows as flow_ops
 from tracehound.operators.grouped_isolation import GroupedIsolationForest
 from tracehound.operators.isolation import IsolationForest, anomaly_label
 from tracehound.operators.middle import middle_values
-from tracehound.operators.skew import join_file_table
-from tracehound.plans.uploads import parseable_files
-from tracehound.session import reliable_checkpoint, stored, work_path
+from tracehound.operators.skew import join_small_table
+from tracehound.session import stored, work_path
 from tracehound.sources import uploads as upload_routing
 from tracehound.sources.tables import LOSSLESS_CSV, read_spread, read_table
 
@@ -181,11 +180,10 @@ def failing_evidence_export(spark: SparkSession, tables_dir: str, out_dir: str |
     return export_evidence(failing, SOURCES["web"], out)
 
 
-def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
+def _file_web_threats(reqs: DataFrame, forest) -> DataFrame:
     """Anomalous requests per web file, each file scanned on its own (its own ip_count,
     standardization and forest). Scores depend on (ip_count, error_flag) only, so each
     file's distinct pairs are scored and weighted by their request counts."""
-    reqs = stored(weblog.requests(lines, ["line_id", "file_id", "ip", "status"]), "requests")
     per_ip = reqs.groupBy("file_id", "ip").agg(
         F.count(F.lit(1)).alias("c"),
         F.sum(weblog.error_flag(F.col("status"))).cast("bigint").alias("f"))
@@ -204,10 +202,9 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
 
     pool = forest.sample(reqs, "file_id", "line_id")
     pool = (pool.join(per_ip.select("file_id", "ip", "c"), ["file_id", "ip"]).join(stats, "file_id")
-                .select("file_id", "line_id", "_rank", "_pool",
+                .select("file_id", "_rank", "_pool",
                         z(F.col("c"), "mc", "sc").alias("zc"),
                         z(weblog.error_flag(F.col("status")), "mf", "sf").alias("zf")))
-    nodes = reliable_checkpoint(forest.fit_pool(pool, "file_id", ["zc", "zf"], "line_id"))
     pairs = per_ip.select("file_id", "c", F.explode(F.array(
         F.struct(F.lit(0).alias("flag"), (F.col("c") - F.col("f")).alias("requests")),
         F.struct(F.lit(1).alias("flag"), F.col("f").alias("requests")))).alias("p")).select(
@@ -215,7 +212,7 @@ def _file_web_threats(lines: DataFrame, forest) -> DataFrame:
     pairs = pairs.groupBy("file_id", "c", "flag").agg(F.sum("requests").alias("requests"))
     pairs = pairs.join(stats, "file_id").select(
         "file_id", "requests", z(F.col("c"), "mc", "sc").alias("zc"), z(F.col("flag"), "mf", "sf").alias("zf"))
-    scored = forest.score(nodes, pairs, "file_id", ["zc", "zf"])
+    scored = forest.fit_score(pool, pairs, "file_id", ["zc", "zf"])
     return scored.where(anomaly_label(F.col("isolation_score")) == -1).groupBy("file_id").agg(
         F.sum("requests").cast("bigint").alias("threats"))
 
@@ -230,12 +227,12 @@ def _file_flow_threats(rows: DataFrame, forest) -> DataFrame:
     stats = filled.groupBy("file_id").agg(*aggs)
     zs = [F.round(F.when(F.col(f"s_{f}") > 0, (F.col(f) - F.col(f"m_{f}")) / F.col(f"s_{f}"))
                   .otherwise(0.0), 9).alias(f"z_{f}") for f in feats]
-    with_z = reliable_checkpoint(filled.join(stats, "file_id").select("row_id", "file_id", *zs))
+    with_z = stored(join_small_table(filled, stored(stats, "file-stats"), "file_id").select("row_id", "file_id", *zs),
+                    "standardized-flows")
     z_names = [f"z_{f}" for f in feats]
-    nodes = reliable_checkpoint(
-        forest.fit_pool(forest.sample(with_z, "file_id", "row_id"), "file_id", z_names, "row_id"))
+    pool = forest.sample(with_z, "file_id", "row_id")
     tuples = with_z.groupBy("file_id", *z_names).agg(F.count(F.lit(1)).alias("flows"))
-    scored = forest.score(nodes, tuples, "file_id", z_names)
+    scored = forest.fit_score(pool, tuples, "file_id", z_names)
     return scored.where(anomaly_label(F.col("isolation_score")) == -1).groupBy("file_id").agg(
         F.sum("flows").cast("bigint").alias("threats"))
 
@@ -246,13 +243,17 @@ def upload_scan_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     files = read_table(spark, tables_dir, "capture_files")
     lines = read_spread(spark, tables_dir, "access_lines")
     rows = read_spread(spark, tables_dir, "flow_rows")
-    # Read by both scans and by the report, so the lines are parsed for it once.
-    routed = reliable_checkpoint(upload_routing.route(files, parseable_files(lines)))
+    # Routing and the web scan both read the parsed lines, so each line is parsed once.
+    parsed = stored(weblog.parsed_lines(lines).where("matched").select(
+        "line_id", "file_id", "ip", "status", F.col("ts").isNotNull().alias("timed")), "parsed-lines")
+    routed = stored(upload_routing.route(files, parsed.select("file_id").distinct()), "routed-uploads")
     accepted_web = routed.where(F.col("accepted") & (F.col("mode") == "web")).select("file_id")
     accepted_net = routed.where(F.col("accepted") & (F.col("mode") == "network")).select("file_id")
+    timed = join_small_table(parsed.where("timed").drop("timed"), accepted_web, "file_id", "left_semi")
+    reqs = stored(weblog.distinct_lines(timed), "requests")
     forest = GroupedIsolationForest(100, 256, 42)
-    web = _file_web_threats(join_file_table(lines, accepted_web, "file_id", "left_semi"), forest)
-    net = _file_flow_threats(join_file_table(rows, accepted_net, "file_id", "left_semi"), forest)
+    web = _file_web_threats(reqs, forest)
+    net = _file_flow_threats(join_small_table(rows, accepted_net, "file_id", "left_semi"), forest)
     threats = web.unionByName(net)
     joined = routed.join(threats, "file_id", "left")
     count = F.when(F.col("accepted"), F.coalesce(F.col("threats"), F.lit(0)).cast("bigint"))
