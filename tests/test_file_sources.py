@@ -8,6 +8,7 @@ from tracehound.operators import flows, weblog
 from tracehound.sources import flowcsv
 from tracehound.sources.logs import read_log_lines
 from tracehound.sources.uploads import ingest_folder
+from tracehound.streaming import alerts
 
 # Made-up access-log lines: one valid line, one Latin-1 agent, one malformed line.
 LOG = (b'192.0.2.1 - - [10/Oct/2023:13:55:36 -0700] "GET /a HTTP/1.1" 200 512 "-" "ua/1"\r\n'
@@ -84,3 +85,17 @@ def test_normalize_headers(spark):
     clash = spark.createDataFrame([(1, 2)], "` Label` int, `label` int")
     with pytest.raises(ValueError):
         flows.normalize_headers(clash)
+
+
+def test_listing_a_large_folder_takes_few_tasks(spark, tmp_path):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "10000")
+        alerts.read_drops(spark, str(tmp_path))
+        assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
+        spark.conf.set(name, "2")
+        alerts.read_drops(spark, str(tmp_path))
+        assert spark.conf.get(name) == "2"
+    finally:
+        spark.conf.set(name, before)

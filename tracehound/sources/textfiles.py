@@ -21,6 +21,18 @@ def read_lines(spark, path: str | list[str], name_glob: str = "*") -> DataFrame:
                          F.col("_metadata.file_block_start").alias("block_start")))
 
 
+def bound_listing_tasks(spark) -> None:
+    """List large folders in a few tasks for each core.
+
+    Spark starts a task for every few of up to 10,000 paths otherwise, which takes far longer than
+    the listing. A lower setting stays. The session keeps the bound, as a stream lists its folder
+    as long as it runs.
+    """
+    name, most = "spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism
+    if int(spark.conf.get(name)) > most:
+        spark.conf.set(name, str(most))
+
+
 def relative_name(root: str) -> Column:
     """``path`` relative to ``root``, where it lies below it."""
     prefix = root.rstrip("/") + "/"
