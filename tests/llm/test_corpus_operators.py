@@ -241,6 +241,12 @@ def test_token_packs(spark, documents, texts, nothing):
     assert token_packs.encode_documents(nothing).count() == 0
 
 
+def test_the_session_process_encodes_nothing(spark, documents, monkeypatch):
+    monkeypatch.setattr(token_packs, "WordEncoder", None)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        assert len(token_packs.trained_dictionary(documents, f.read())) >= 8
+
+
 def test_word_encoder_equals_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = token_packs.WordEncoder(f.read())

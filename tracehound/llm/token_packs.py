@@ -15,7 +15,6 @@ import os
 import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -146,14 +145,21 @@ def encoder_of(definition: str) -> WordEncoder:
 
 
 def trained_dictionary(documents: DataFrame, definition: str) -> bytes:
-    """A zstandard dictionary for the id arrays of short documents of this corpus."""
+    """A zstandard dictionary for the id arrays of short documents of this corpus, trained in one task."""
     texts = hashed_sample(documents, "doc_id", TRAINED_ON).where("length(text) BETWEEN 1 AND 20000").limit(2 * TRAINED_ON)
-    encoder, rows = WordEncoder(definition), texts.select("text").toLocalIterator()
-    samples = [ids for some in iter(lambda: [r.text for r in islice(rows, 64)], []) for ids in encoder.encode(some)]
-    try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
-    except (zstandard.ZstdError, ValueError):  # too few samples to learn from: they are the dictionary
-        return b"".join(samples)[-DICTIONARY_BYTES:].ljust(8, b"\0")
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+
+    def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        encoder = encoder_of(shared.value)
+        samples = [ids for _, some in text_parts(batches) for ids in encoder.encode([t.decode() for t in some])]
+        try:
+            content = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
+        except (zstandard.ZstdError, ValueError):  # too few samples to learn from: they are the dictionary
+            content = b"".join(samples)[-DICTIONARY_BYTES:].ljust(8, b"\0")
+        yield pa.RecordBatch.from_pydict({"content": pa.array([content], pa.binary())})
+
+    return bytes(texts.select("text").coalesce(1).mapInArrow(train, "content binary").first().content)
 
 
 def dictionary_of(content: bytes) -> zstandard.ZstdCompressionDict:
