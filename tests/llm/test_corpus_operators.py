@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from tracehound.llm import (
     class_lm, decontamination, exact_dedup, mixing, personal_data, repeats, sharding, simhash, token_packs, toxicity)
 from tracehound.llm.components import connected_components
+from tracehound.llm.words import text_parts
 from tracehound.session import stored, work_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, score string, `group` int"
@@ -247,6 +249,11 @@ def test_the_session_process_encodes_nothing(spark, documents, monkeypatch):
         assert len(token_packs.trained_dictionary(documents, f.read())) >= 8
 
 
+def test_texts_come_in_parts_of_the_given_size():
+    batch = pa.RecordBatch.from_pydict({"text": ["abc", None, "defg", "h" * 20, "i"]})
+    assert [texts for _, texts in text_parts([batch], 8)] == [[b"abc", b"", b"defg"], [b"h" * 20], [b"i"]]
+
+
 def test_word_encoder_equals_the_tokenizer():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
         encoder = token_packs.WordEncoder(f.read())

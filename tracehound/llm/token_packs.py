@@ -33,8 +33,8 @@ from tracehound.sources.tables import read_table
 PACK_DOCUMENTS, PACK_BYTES = 256, 4 << 20
 #: The dictionary's size, and about how many documents it is trained on.
 DICTIONARY_BYTES, TRAINED_ON = 64 << 10, 1000
-#: Word encodings that a process remembers.
-REMEMBERED = 2_000_000
+#: Word encodings that a process remembers, and bytes of text that it encodes at a time.
+REMEMBERED, ENCODED_BYTES = 300_000, 2 << 20
 
 PACK_FIELDS = ("part int, pack int, first_id long, last_id long, start long, n_ids long, doc_ids array<long>, "
                "offsets array<long>, frames binary, dictionary_hash string")
@@ -152,7 +152,7 @@ def trained_dictionary(documents: DataFrame, definition: str) -> bytes:
     def train(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = encoder_of(shared.value)
-        samples = [ids for _, some in text_parts(batches) for ids in encoder.encode([t.decode() for t in some])]
+        samples = [ids for _, some in text_parts(batches, ENCODED_BYTES) for ids in encoder.encode([t.decode() for t in some])]
         try:
             content = zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
         except (zstandard.ZstdError, ValueError):  # too few samples to learn from: they are the dictionary
@@ -203,7 +203,7 @@ def write_token_packs(documents: DataFrame, path: str, tokenizer_file: str, end_
                 "frames": pa.array([b"".join(frames)], pa.binary()), "dictionary_hash": pa.array([digest])})
 
         for batch in batches:
-            for some, texts in text_parts([batch]):
+            for some, texts in text_parts([batch], ENCODED_BYTES):
                 made = encoder.encode([t.decode() for t in texts])
                 for name, ids in zip(some.column("doc_id").to_pylist(), made):
                     held.append((name, len(ids) // 4 + 1, squeeze.compress(ids + end)))

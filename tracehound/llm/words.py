@@ -38,14 +38,14 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(PLAIN_WORDS).split()
 
 
-def text_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Rows and their texts in UTF-8 (null: empty), in parts of about PART_BYTES or one longer text."""
+def text_parts(batches: Iterable[pa.RecordBatch], part_bytes: int = PART_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Rows and their texts in UTF-8 (null: empty), in parts of about ``part_bytes`` or one longer text."""
     for batch in batches:
         column = batch.column("text").cast(pa.large_binary())
         ends = np.cumsum(pc.binary_length(column).fill_null(0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
-            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + PART_BYTES)))
+            to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + part_bytes)))
             yield batch.slice(at, to - at), [t or b"" for t in column.slice(at, to - at).to_pylist()]
             at = to
 
