@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -99,6 +100,18 @@ def test_neighbours(spark):
     assert hits >= 0.95 * 5 * len(found)
 
 
+def test_a_group_answers_each_asking_group_with_one_row():
+    vectors = np.arange(12, dtype=np.float32).reshape(4, 3)
+    known = pa.table({"other": pa.array([7, 3, 9, 1]), "vector": pa.array(neighbours.packed(vectors), pa.binary()),
+                      "limit": pa.array([0.7, 0.3, 0.9, 0.1], pa.float32()), "home": pa.array([0] * 4)})
+    asked = pa.table({"home": pa.array([0, 0]), "group": pa.array([5, 6]), "others": pa.array([[9, 1, 7], [3]], pa.list_(pa.int64()))})
+    sent = neighbours.sent_vectors(asked, known).to_pylist()
+    assert [(r["group"], r["others"]) for r in sent] == [(5, [9, 1, 7]), (6, [3])]
+    assert np.allclose(sent[0]["limits"], [0.9, 0.1, 0.7])
+    assert np.array_equal(np.frombuffer(sent[0]["vectors"], np.float16).reshape(3, 3), vectors[[2, 3, 0]])
+    assert np.array_equal(np.frombuffer(sent[1]["vectors"], np.float16), vectors[1])
+
+
 def test_few_neighbours(spark):
     few = {1: [1.0, 0.0], 2: [2.0, 0.1], 3: [0.0, -1.0]}
     rows = neighbours.nearest_neighbours(table(spark, [*few.items(), (4, [0.0, 0.0])]), F.lit(True)).collect()

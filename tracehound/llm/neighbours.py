@@ -115,11 +115,33 @@ def messages(owner, node, score, home: np.ndarray) -> pa.Table:
     return pa.table([pa.array(groups, pa.int64()), *lists], names=["home", "node", "other", "score"])
 
 
+def flat_column(table: pa.Table, name: str) -> np.ndarray:
+    """The values of all lists in a column, one after the other."""
+    values = pc.list_flatten(table.column(name).combine_chunks())
+    values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
+    return values.to_numpy(zero_copy_only=False)
+
+
+def sent_vectors(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """``home, group, others, limits, vectors``: what a group (``home``) sends to each group that asks for
+    some of its nodes, as one row with their vectors joined."""
+    node = known.column("other").to_numpy()
+    order = np.argsort(node)
+    node, limit = node[order], known.column("limit").to_numpy()[order]
+    vectors = unpacked(known.column("vector"))[order].astype(np.float16) if len(node) else np.empty((0, 0), np.float16)
+    others = flat_column(asked, "others")
+    at = np.searchsorted(node, others)
+    ends = np.cumsum([0, *pc.list_value_length(asked.column("others")).to_pylist()])
+    offsets = pa.array(ends, pa.int32())
+    return pa.table([asked.column("home"), asked.column("group"), pa.ListArray.from_arrays(offsets, pa.array(others, pa.int64())),
+                     pa.ListArray.from_arrays(offsets, pa.array(limit[at], pa.float32())),
+                     pa.array([vectors[at[a:b]].tobytes() for a, b in zip(ends, ends[1:])], pa.binary())],
+                    names=["home", "group", "others", "limits", "vectors"])
+
+
 def answered_links(graph: pa.Table, found: pa.Table) -> pa.Table:
     """The links of a group's nodes, with those that messages bring."""
-    lists = [pc.list_flatten(found.column(c).combine_chunks()) for c in ("node", "other", "score")]
-    lists = [c.combine_chunks() if isinstance(c, pa.ChunkedArray) else c for c in lists]
-    new = [c.to_numpy(zero_copy_only=False) for c in lists]
+    new = [flat_column(found, c) for c in ("node", "other", "score")]
     return links_table(*best_links(*map(np.concatenate, zip(flat_links(graph), (*new, np.zeros(len(new[0]), bool)))), LINKS))
 
 
@@ -179,15 +201,20 @@ def descent_round(graph: DataFrame, nodes: DataFrame, groups: int) -> DataFrame:
     around = around.withColumn("group", group_of("node", groups))
     limits = graph.select(F.col("node").alias("other"), F.when(F.size("links") >= LINKS, F.element_at("links", -1)["score"])
                           .otherwise(F.lit(-2.0)).cast("float").alias("limit"))
-    needed = (around.select("group", "other").distinct().join(nodes.withColumnRenamed("node", "other"), "other")
-              .join(limits, "other").withColumn("home", group_of("other", groups))
-              .select(*[F.col(c).alias(c) for c in ("group", "other", "vector", "limit", "home")]))
-
-    def compare(lists: pa.Table, vectors: pa.Table) -> pa.Table:
-        others = vectors.column("other").to_numpy()
+    asked = (around.groupBy(group_of("other", groups).alias("home"), "group")
+             .agg(F.collect_set("other").alias("others")))
+    known = nodes.withColumnRenamed("node", "other").join(limits, "other").withColumn("home", group_of("other", groups))
+    needed = asked.groupBy("home").cogroup(known.groupBy("home")).applyInArrow(
+        sent_vectors, "home long, group long, others array<long>, limits array<float>, vectors binary")
+
+    def compare(lists: pa.Table, sent: pa.Table) -> pa.Table:
+        if not lists.num_rows:
+            return messages(*(np.empty(0, t) for t in (np.int64, np.int64, np.float32, np.int64)))
+        others, limit = (flat_column(sent, c) for c in ("others", "limits"))
+        home = np.repeat(sent.column("home").to_numpy(), pc.list_value_length(sent.column("others")).to_numpy())
         order = np.argsort(others)
-        others, x = others[order], unpacked(vectors.column("vector"))[order]
-        limit, home = vectors.column("limit").to_numpy()[order], vectors.column("home").to_numpy()[order]
+        x = np.frombuffer(b"".join(sent.column("vectors").to_pylist()), np.float16).reshape(len(others), -1)
+        others, x, limit, home = others[order], x[order].astype(np.float32), limit[order], home[order]
         node, fresh = lists.column("node").to_numpy(), lists.column("fresh").to_numpy(zero_copy_only=False)
         member = np.searchsorted(others, lists.column("other").to_numpy())
         order = np.lexsort([member, ~fresh, node])
