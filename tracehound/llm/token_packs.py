@@ -159,7 +159,8 @@ def trained_dictionary(documents: DataFrame, definition: str) -> bytes:
             content = b"".join(samples)[-DICTIONARY_BYTES:].ljust(8, b"\0")
         yield pa.RecordBatch.from_pydict({"content": pa.array([content], pa.binary())})
 
-    return bytes(texts.select("text").coalesce(1).mapInArrow(train, "content binary").first().content)
+    trained = texts.select("text").coalesce(1).mapInArrow(train, "content binary").first()
+    return bytes(trained.content) if trained else bytes(8)  # an empty table may start no task
 
 
 def dictionary_of(content: bytes) -> zstandard.ZstdCompressionDict:
