@@ -99,3 +99,19 @@ def test_listing_a_large_folder_takes_few_tasks(spark, tmp_path):
         assert spark.conf.get(name) == "2"
     finally:
         spark.conf.set(name, before)
+
+
+def test_a_batch_of_many_small_pieces_is_scored_in_few_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts.classifier, "alert_index", lambda *_: 0.0)
+    writer = alerts.AlertBatchWriter(None, str(tmp_path), str(tmp_path / "out"))
+    tasks = []
+
+    def score(batch):
+        tasks.append(batch.rdd.getNumPartitions())
+        raise InterruptedError
+
+    monkeypatch.setattr(writer, "score", score)
+    for pieces in (500, 2):
+        with pytest.raises(InterruptedError):
+            writer(spark.range(0, 1000, 1, pieces), 0)
+    assert tasks == [4 * spark.sparkContext.defaultParallelism, 2]
