@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.ml import Estimator
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, duck
 from tracehound.operators import classifier as clf
@@ -77,3 +79,23 @@ def test_stream_file_quarantine_reasons(spark, data_dir):
     assert {r.drop_id for r in rows} == rejected
     assert {r.reason for r in rows} <= {"wrong_width", "respaced", "reordered", "unknown_names"}
     assert {"respaced", "reordered"} <= {r.reason for r in rows}
+
+
+def test_rows_of_one_piece_are_learned_from_in_all_tasks(spark, monkeypatch):
+    """Made-up rows in one partition: the learner gets them all, dealt evenly and in the same order in each run."""
+    seen = []
+
+    class Learner(Estimator):
+        def _fit(self, rows):
+            seen.append([[str(r.features) for r in part] for part in rows.select("features").rdd.glom().collect()])
+            raise InterruptedError
+
+    monkeypatch.setattr(clf, "gbt", lambda seed: Learner())
+    numbers = [F.col("id").cast("double").alias(name) for name in clf.FEATURE_NAMES]
+    rows = spark.range(0, 1000, 1, 1).select(*numbers, F.when(F.col("id") < 300, "DDoS").otherwise("BENIGN").alias("label_name"))
+    for _ in range(2):
+        with pytest.raises(InterruptedError):
+            clf.train_classifier(rows)
+    assert seen[0] == seen[1]
+    assert [len(part) for part in seen[0]] == [1000 // spark.sparkContext.defaultParallelism] * spark.sparkContext.defaultParallelism
+    assert len({row for part in seen[0] for row in part}) == 1000

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tracehound.operators import flows, weblog
 from tracehound.sources import flowcsv
 from tracehound.sources.logs import read_log_lines
+from tracehound.sources.textfiles import read_lines
 from tracehound.sources.uploads import ingest_folder
 from tracehound.streaming import alerts
 
@@ -115,3 +117,16 @@ def test_a_batch_of_many_small_pieces_is_scored_in_few_tasks(spark, tmp_path, mo
         with pytest.raises(InterruptedError):
             writer(spark.range(0, 1000, 1, pieces), 0)
     assert tasks == [4 * spark.sparkContext.defaultParallelism, 2]
+
+
+def test_lines_of_one_piece_are_scored_in_all_tasks(spark, tmp_path, monkeypatch):
+    """Made-up file, read by one task: its rows must not be scored by that task alone."""
+    monkeypatch.setattr(alerts.classifier, "alert_index", lambda *_: 0.0)
+    monkeypatch.setattr(alerts.classifier, "classify", lambda _, rows: rows.withColumn("prediction", F.spark_partition_id().cast("double")))
+    rows = [f"1,{i},3,4,5,6,x" for i in range(400)]
+    (tmp_path / "one.csv").write_text("\n".join([alerts.STREAM_HEADER, *rows]))
+    headers, scored = alerts.AlertBatchWriter(None, f"file:{tmp_path}", str(tmp_path / "out")).score(read_lines(spark, str(tmp_path / "one.csv")))
+    got = scored.collect()
+    assert sorted((r.line_no, r.flow_iat_mean) for r in got) == [(i + 1, float(i)) for i in range(400)]
+    assert len({r.prediction for r in got}) == 2 * spark.sparkContext.defaultParallelism
+    assert headers.count() == 1

@@ -8,7 +8,7 @@ by label name in the fitted indexer, never assumed to be index 0 or 1.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
@@ -53,19 +53,27 @@ def gbt(seed: int = 42) -> GBTClassifier:
 
 
 def train_classifier(rows: DataFrame, seed: int = 42) -> PipelineModel:
-    """Fit the pipeline on complete labelled rows; fail on more than two labels."""
-    rows = rows.select(*FEATURE_NAMES, "label_name").persist()
+    """Fit the pipeline on complete labelled rows; fail on more than two labels.
+
+    The learner passes over the rows some 60 times. So they are dealt evenly to all cores, however few
+    pieces the input comes in, and packed into vectors once. Sorting each part makes the learner's
+    sample of split points the same in each run.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions())
+    columns = [*FEATURE_NAMES, "label_name"]
+    dealt = rows.select(*columns).repartition(tasks).sortWithinPartitions(*columns)
+    finite, assembler = finite_features(), feature_assembler([f + FINITE_SUFFIX for f in FEATURE_NAMES])
+    packed = assembler.transform(finite.transform(dealt)).select("label_name", "features").persist()
     try:
-        labels = [r.label_name for r in rows.select("label_name").distinct().limit(3).collect()]
+        labels = [r.label_name for r in packed.select("label_name").distinct().limit(3).collect()]
         if len(labels) != 2:
             raise ValueError(f"the classifier takes two labels, found {'more, such as ' if len(labels) > 2 else ''}{labels}")
-        indexer = label_indexer().fit(rows)
-        finite = [f + FINITE_SUFFIX for f in FEATURE_NAMES]
-        pipeline = Pipeline(stages=[indexer, finite_features(), feature_assembler(finite),
-                                    category_indexer(), gbt(seed)])
-        return pipeline.fit(rows)
+        indexer = label_indexer().fit(packed)
+        categories = category_indexer().fit(packed)
+        trees = gbt(seed).fit(categories.transform(indexer.transform(packed)))
+        return PipelineModel([indexer, finite, assembler, categories, trees])
     finally:
-        rows.unpersist()
+        packed.unpersist()
 
 
 def save_model(model: PipelineModel, path: str) -> None:
